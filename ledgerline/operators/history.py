@@ -19,7 +19,8 @@ from ledgerline.functions.time import MS_PER_DAY
 from ledgerline.operators.normalize import USER_COLUMNS, keep_last, user_columns
 from ledgerline.sources.lines import EXPORT_ORDER, export_date
 
-_ORDER = F.struct(*[F.col(c) for c in EXPORT_ORDER])
+def _order():
+    return F.struct(*[F.col(c) for c in EXPORT_ORDER])
 
 
 def receipt_versions(docs: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def receipt_versions(docs: DataFrame) -> DataFrame:
     v = docs.select(*EXPORT_ORDER, J.get_oid(F.col("doc"), "_id").alias("_id")).where(F.col("_id").isNotNull())
     g = v.groupBy("_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.max_by(F.struct("file_name", "line_no"), _ORDER).alias("kept"),
+        F.max_by(F.struct("file_name", "line_no"), _order()).alias("kept"),
         F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
     return g.select("_id", "versions", F.col("kept.file_name").alias("kept_file_name"),
                     F.col("kept.line_no").alias("kept_line_no"), "first_landed_at", "last_landed_at")
@@ -54,9 +55,9 @@ def stale_version_wins(docs: DataFrame) -> DataFrame:
                      J.get_string(d, "$.rewardsReceiptStatus").alias("s"))
          .where(F.col("_id").isNotNull()))
     g = v.groupBy("_id").agg(
-        F.max_by(F.struct("m", "s"), _ORDER).alias("kept"),
+        F.max_by(F.struct("m", "s"), _order()).alias("kept"),
         F.max("m").alias("max_modify_date"),
-        F.max_by("s", F.struct(F.col("m"), _ORDER)).alias("newest_status"))
+        F.max_by("s", F.struct(F.col("m"), _order())).alias("newest_status"))
     km = F.col("kept.m")
     return (g.where(F.col("max_modify_date").isNotNull() & (km.isNull() | (F.col("max_modify_date") > km)))
             .select(F.col("_id").alias("receipt_id"), km.alias("kept_modify_date"), "max_modify_date",

@@ -28,7 +28,8 @@ from ledgerline.streaming import sinks as S
 LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line string"
 
 _KEY = ["file_name", "line_no"]
-_ORDER_STRUCT = F.struct(*[F.col(c) for c in L.EXPORT_ORDER])
+def _order():
+    return F.struct(*[F.col(c) for c in L.EXPORT_ORDER])
 
 
 def line_stream(spark: SparkSession, landing: str, export: str, files_per_trigger: int = 1) -> DataFrame:
@@ -242,7 +243,7 @@ def stream_orphan_receipts(spark: SparkSession, landing: str, work: str, users:
         orphans = (_considered(batch).where(F.col("userId").isNotNull()).join(ids, "userId", "left_anti")
                    .select(F.col("_id").alias("receipt_id"), "userId", *L.EXPORT_ORDER))
         S.write_batch(orphans, log_root, batch_id)
-        new = orphans.groupBy("receipt_id").agg(F.min(_ORDER_STRUCT).alias("o"))
+        new = orphans.groupBy("receipt_id").agg(F.min(_order()).alias("o"))
         earlier = S.read_batches(s, alerts_root, before=batch_id)
         if earlier is not None:
             new = new.join(earlier.select("receipt_id"), "receipt_id", "left_anti")
