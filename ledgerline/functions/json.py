@@ -63,19 +63,28 @@ def rewrite_non_finite(text: Column) -> Column:
     return F.when(needs, fixed).otherwise(text)
 
 
-def parse_single_object(text: Column) -> Column:
-    """VARIANT of `text` when it is exactly one JSON object, else null.
+def parse_wrapped(text: Column) -> Column:
+    """VARIANT of the array `[text, xxhash64(text)]`, or null.
 
     `text` must start with '{' and end with '}'. Spark's parser stops after
     the first complete value and ignores what follows, so the text is
     wrapped as the first element of a two-element array whose second element
-    is the text's own hash; any trailing object or junk either breaks the
-    array or shifts the hash out of place.
+    is the text's own hash; `text` is exactly one JSON object when element 1
+    of the result equals that hash. Any trailing object or junk either breaks
+    the array or shifts the hash out of place.
+    """
+    tag = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), rewrite_non_finite(text), F.lit(","), tag, F.lit("]")))
+
+
+def parse_single_object(text: Column) -> Column:
+    """VARIANT of `text` when it is exactly one JSON object, else null.
+
+    Single-expression form of the check in parse_wrapped; table-sized jobs
+    use the staged form in the sources module, which parses once.
     """
-    fixed = rewrite_non_finite(text)
-    tag = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), fixed, F.lit(","), tag.cast("string"), F.lit("]")))
-    ok = F.try_variant_get(wrapped, "$[1]", "bigint") == tag
+    wrapped = parse_wrapped(text)
+    ok = F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.json import DUPLICATE_KEYS_CONF, has_braces, json_slice, parse_single_object
+from ledgerline.functions.json import DUPLICATE_KEYS_CONF, has_braces, json_slice, parse_wrapped
 
 EXPORTS = ("receipts", "users", "brands")
 
@@ -64,24 +64,44 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
+def _with_parsed(lines: DataFrame) -> DataFrame:
+    """`lines` plus `_q` = struct(json, doc) of each line, and `_reason`.
+
+    The parse runs in staged projections: the braced slice, then one parse
+    of the slice wrapped with its own hash (see parse_wrapped), then the
+    check and the document. Each stage uses the previous one's expensive
+    column twice, so Catalyst keeps the stages apart and every line is
+    parsed exactly once. The reason then comes out of a one-element explode,
+    a generator that filters on it cannot be pushed below; a plain projection
+    would let Catalyst copy the whole parse into a pushed-down filter. Only
+    the short reason passes through the generator.
+    """
+    enable_duplicate_keys(lines.sparkSession)
+    line = F.col("line")
+    s1 = lines.select("*", F.when(has_braces(line), json_slice(line)).alias("_json"))
+    s2 = s1.select("*", parse_wrapped(F.col("_json")).alias("_w"), F.xxhash64("_json").alias("_tag"))
+    ok = F.try_variant_get(F.col("_w"), "$[1]", "bigint") == F.col("_tag")
+    doc = F.when(ok, F.try_variant_get(F.col("_w"), "$[0]", "variant"))
+    s3 = s2.select(*lines.columns, F.struct(F.col("_json").alias("json"), doc.alias("doc")).alias("_q"))
+    reason = (F.when(F.col("_q.json").isNull(), F.lit("no_json"))
+              .when(F.col("_q.doc").isNull(), F.lit("bad_json"))
+              .otherwise(F.lit("")))
+    return s3.select("*", F.explode(F.array(reason)).alias("_reason"))
+
+
 def with_parse(lines: DataFrame) -> DataFrame:
     """Add `json` (the braced slice), `doc` (its VARIANT, null when rejected)
     and `reason` (null when kept, else no_json / bad_json)."""
-    enable_duplicate_keys(lines.sparkSession)
-    line = F.col("line")
-    braces = has_braces(line)
-    sliced = F.when(braces, json_slice(line))
-    out = lines.withColumn("json", sliced).withColumn("doc", parse_single_object(F.col("json")))
-    reason = (F.when(~braces, F.lit("no_json"))
-              .when(F.col("doc").isNull(), F.lit("bad_json")))
-    return out.withColumn("reason", reason)
+    out = _with_parsed(lines)
+    return out.select(*lines.columns, F.col("_q.json").alias("json"), F.col("_q.doc").alias("doc"),
+                      F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"))
 
 
 def parsed_documents(lines: DataFrame) -> DataFrame:
     """Kept lines with their document: export, file_name, line_no, landed_at,
     json, doc. Lines are not de-duplicated here."""
-    return (with_parse(lines).where(F.col("reason").isNull())
-            .select("export", "file_name", "line_no", "landed_at", "json", "doc"))
+    return (_with_parsed(lines).where(F.col("_reason") == "")
+            .select("export", "file_name", "line_no", "landed_at", "_q.json", "_q.doc"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
