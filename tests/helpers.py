@@ -18,7 +18,8 @@ def _norm(v):
 def rows_of(df, cols=None):
     """Collected rows as a sorted list of tuples (floats rounded)."""
     cols = cols or df.columns
-    out = [tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+    picked = df.select(*[df[f"`{c}`"] for c in cols])
+    out = [tuple(_norm(v) for v in r) for r in picked.collect()]
     return sorted(out, key=repr)
 
 
