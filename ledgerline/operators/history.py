@@ -19,6 +19,7 @@ from ledgerline.functions.time import MS_PER_DAY
 from ledgerline.operators.normalize import USER_COLUMNS, keep_last, user_columns
 from ledgerline.sources.lines import EXPORT_ORDER, export_date
 
+
 def _order():
     return F.struct(*[F.col(c) for c in EXPORT_ORDER])
 

@@ -20,7 +20,6 @@ from ledgerline.functions import json as J
 from ledgerline.operators.items import object_elements
 
 OPEN_STATUSES = ("FLAGGED", "PENDING", "SUBMITTED")
-LABELS = {"FINISHED": 0, "REJECTED": 1}
 # Receipts whose id ends in one of these digits are held out of training.
 HOLDOUT_SUFFIXES = ("0", "1", "2")
 
@@ -44,8 +43,13 @@ def receipt_features(kept: DataFrame) -> DataFrame:
     price_sum = F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(
         J.get_number(e["item"], "$.linePrice"), F.lit(0.0)))
     total = F.coalesce(F.col("totalSpent"), F.lit(0.0))
-    flag = lambda path: lambda it: F.coalesce(J.get_flag(it, path), F.lit(0)) == 1
-    present = lambda path: lambda it: ~J.is_missing(it, path)
+
+    def flag(path):
+        return lambda it: F.coalesce(J.get_flag(it, path), F.lit(0)) == 1
+
+    def present(path):
+        return lambda it: ~J.is_missing(it, path)
+
     f = kept.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("receipt_id"), "rewardsReceiptStatus", "userId", "totalSpent",
         F.log1p(F.greatest(total, F.lit(0.0))).alias("log_total"),

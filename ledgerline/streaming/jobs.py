@@ -28,6 +28,8 @@ from ledgerline.streaming import sinks as S
 LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, line string"
 
 _KEY = ["file_name", "line_no"]
+
+
 def _order():
     return F.struct(*[F.col(c) for c in L.EXPORT_ORDER])
 
@@ -91,23 +93,35 @@ def stream_users_upsert(spark: SparkSession, landing: str, work: str) -> DataFra
 
 
 def stream_quarantine(spark: SparkSession, landing: Mapping[str, str], work: str) -> DataFrame:
-    """Quarantine bad lines of every export continuously into a file sink.
-
-    Copies of a row share landed_at, so de-duplication only needs state for
-    a short event-time horizon; the file sink and the checkpoint together
-    make the output exactly-once across restarts.
+    """Quarantine bad lines of every export continuously.
+
+    Each micro-batch appends its rejected lines to `<work>/quarantine` under
+    its own batch folder, leaving out lines an earlier batch already holds,
+    so a row that lands twice or a replayed batch is never stored twice. No
+    event-time watermark is used: with several exports in one stream a
+    shared watermark would run ahead of the slower exports and drop their
+    lines as late.
     """
     streams = [line_stream(spark, path, export) for export, path in landing.items()]
     lines = streams[0]
     for s in streams[1:]:
         lines = lines.unionByName(s)
-    deduped = lines.withWatermark("landed_at", "1 hour").dropDuplicatesWithinWatermark(["export", *_KEY])
-    bad = _quarantine(deduped)
     out = f"{work}/quarantine"
-    q = (bad.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(out)
+    key = ["export", *_KEY]
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        bad = _quarantine(batch.dropDuplicates(key))
+        earlier = S.read_batches(batch.sparkSession, out, before=batch_id)
+        if earlier is not None:
+            bad = bad.join(earlier.select(*key), key, "left_anti")
+        S.write_batch(bad, out, batch_id)
+
+    _run(lines, f"{work}/_checkpoint", batch_fn)
+    result = S.read_batches(spark, out)
+    if result is None:
+        return spark.createDataFrame([], "export string, file_name string, line_no bigint, line string, "
+                                         "reason string")
+    return result
 
 
 def _considered(batch: DataFrame) -> DataFrame:

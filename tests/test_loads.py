@@ -38,8 +38,12 @@ def test_load_exports_reconciles_and_reruns(spark, odd, scratch_dir):
     assert rows_of(second.reconciliation) == rows_of(first.reconciliation)
 
 
+def _export_date(row):
+    return dt.date.fromisoformat(row["file_name"].split("/")[2])
+
+
 def _newest_split(rows):
-    d = lambda r: dt.date.fromisoformat(r["file_name"].split("/")[2])
+    d = _export_date
     last = max(d(r) for r in rows)
     return [r for r in rows if d(r) < last], [r for r in rows if d(r) == last]
 
