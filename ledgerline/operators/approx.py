@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.time import utc_month
 from ledgerline.operators.brands import barcode_text
+from ledgerline.operators.items import object_elements
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -51,14 +52,18 @@ def approx_landing_lag_quantiles(lags: DataFrame) -> DataFrame:
     return g.select("export_date", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_top_barcodes(items: DataFrame, top: int = 20) -> DataFrame:
-    """The most frequent item barcodes over all item rows.
+def approx_top_barcodes(docs: DataFrame, top: int = 20) -> DataFrame:
+    """The most frequent item barcodes over all item rows of every version.
 
-    Counts are exact: a grouped count with partial aggregation is already a
-    bounded-memory, one-shuffle job, so no frequency sketch is needed, and
-    the top-k is taken per partition before the final merge.
+    Counts are exact: each line is reduced to its array of barcodes, copies
+    of landed-twice rows are dropped on those narrow rows, and a grouped
+    count with partial aggregation (bounded memory, one shuffle) is followed
+    by a top-k taken per partition before the final merge.
     """
-    b = items.select(barcode_text(F.col("item")).alias("barcode")).where(
-        F.col("barcode").isNotNull() & (F.col("barcode") != ""))
-    counts = b.groupBy("barcode").agg(F.count(F.lit(1)).cast("double").alias("approx_items"))
+    codes = F.filter(F.transform(F.coalesce(object_elements(F.col("doc")), F.array()),
+                                 lambda e: barcode_text(e["item"])),
+                     lambda b: b.isNotNull() & (b != ""))
+    lines = docs.select("file_name", "line_no", codes.alias("codes")).dropDuplicates(["file_name", "line_no"])
+    counts = (lines.select(F.explode("codes").alias("barcode")).groupBy("barcode")
+              .agg(F.count(F.lit(1)).cast("double").alias("approx_items")))
     return counts.orderBy(F.col("approx_items").desc(), F.col("barcode")).limit(top)

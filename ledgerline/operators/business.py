@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.time import utc_day, utc_month
-from ledgerline.operators.items import object_elements
+from ledgerline.operators.items import item_count, object_elements
 
 OUTCOMES = ("FINISHED", "REJECTED")
 
@@ -27,34 +27,58 @@ def avg_spend_by_status(receipts: DataFrame, statuses: Sequence[str] = OUTCOMES)
             .agg(F.avg("totalSpent").alias("average_spend")))
 
 
-def joined_items(receipts: DataFrame, items: DataFrame, statuses: Sequence[str] = OUTCOMES) -> DataFrame:
-    """Item rows of every exported version joined to the receipt's surviving
-    row, for receipts whose surviving status is in `statuses`."""
+def _per_receipt(docs: DataFrame, **per_line) -> DataFrame:
+    """Item figures per receipt id over every exported version.
+
+    Each line is first reduced to one narrow row (its item count and the
+    requested per-line figures, computed over the item array without
+    exploding it); copies of a landed-twice row are dropped on those narrow
+    rows, and only then are lines summed per receipt and joined.
+    """
+    d = F.col("doc")
+    lines = (docs.select("file_name", "line_no", J.get_oid(d, "_id").alias("receipt_id"),
+                         item_count(d).alias("n"), *[c(d).alias(k) for k, c in per_line.items()])
+             .where(F.col("receipt_id").isNotNull()).dropDuplicates(["file_name", "line_no"]))
+    return lines.groupBy("receipt_id").agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in per_line])
+
+
+def _with_status(per_receipt: DataFrame, receipts: DataFrame, statuses: Sequence[str]) -> DataFrame:
     r = (receipts.where(F.col("rewardsReceiptStatus").isin(*statuses) & F.col("_id").isNotNull())
          .select(F.col("_id").alias("receipt_id"), "rewardsReceiptStatus"))
-    return items.join(r, "receipt_id")
+    return per_receipt.join(r, "receipt_id")
 
 
-def item_count_by_status(receipts: DataFrame, items: DataFrame,
+def item_count_by_status(receipts: DataFrame, docs: DataFrame,
                          statuses: Sequence[str] = OUTCOMES) -> DataFrame:
-    """Number of joined item rows (not quantities) per status."""
-    return (joined_items(receipts, items.select("receipt_id", "item_id"), statuses)
-            .groupBy("rewardsReceiptStatus").agg(F.count("item_id").alias("item_count")))
+    """Item rows (not quantities) of every exported version, counted under
+    the receipt's surviving status. `docs` are the receipt documents."""
+    return (_with_status(_per_receipt(docs), receipts, statuses).where(F.col("n") > 0)
+            .groupBy("rewardsReceiptStatus").agg(F.sum("n").cast("bigint").alias("item_count")))
+
 
+def _quantities(doc):
+    return F.transform(F.coalesce(object_elements(doc), F.array()),
+                       lambda e: J.get_json_number(e["item"], "$.quantity"))
 
-def quantity_by_status(receipts: DataFrame, items: DataFrame,
+
+def quantity_by_status(receipts: DataFrame, docs: DataFrame,
                        statuses: Sequence[str] = OUTCOMES) -> DataFrame:
     """Purchased quantity per status: the items whose `quantity` key holds a
     JSON number, and their sum."""
-    q = items.select("receipt_id", J.get_json_number(F.col("item"), "$.quantity").alias("q"))
-    return (joined_items(receipts, q, statuses).groupBy("rewardsReceiptStatus")
-            .agg(F.count("q").alias("items_with_quantity"), F.sum("q").alias("total_quantity")))
+    per = _per_receipt(
+        docs,
+        nq=lambda d: F.size(F.filter(_quantities(d), lambda q: q.isNotNull())),
+        sq=lambda d: F.aggregate(F.filter(_quantities(d), lambda q: q.isNotNull()),
+                                 F.lit(None).cast("double"),
+                                 lambda acc, q: F.coalesce(acc, F.lit(0.0)) + q))
+    return (_with_status(per, receipts, statuses).where(F.col("n") > 0).groupBy("rewardsReceiptStatus")
+            .agg(F.sum("nq").cast("bigint").alias("items_with_quantity"), F.sum("sq").alias("total_quantity")))
 
 
-def business_answers(receipts: DataFrame, items: DataFrame) -> DataFrame:
+def business_answers(receipts: DataFrame, docs: DataFrame) -> DataFrame:
     """Average spend and item rows side by side for FINISHED and REJECTED."""
     avg = avg_spend_by_status(receipts)
-    cnt = item_count_by_status(receipts, items)
+    cnt = item_count_by_status(receipts, docs)
     return (avg.join(cnt, "rewardsReceiptStatus", "left")
             .select("rewardsReceiptStatus", "average_spend",
                     F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count")))
@@ -68,12 +92,17 @@ def spend_by_status_month(receipts: DataFrame) -> DataFrame:
                  F.avg("totalSpent").alias("average_spent")))
 
 
+def item_rows_field(doc) -> dict:
+    """Per kept receipt: its number of item objects."""
+    return {"item_rows": F.coalesce(F.size(object_elements(doc)), F.lit(0)).cast("int")}
+
+
 def items_per_receipt_histogram(kept: DataFrame) -> DataFrame:
     """How many receipts have each number of items, per status, over the
-    version of each receipt that the load keeps."""
-    n = F.coalesce(F.size(object_elements(F.col("doc"))), F.lit(0)).cast("int")
+    version of each receipt that the load keeps (`kept` carries
+    item_rows_field)."""
     return (kept.where(F.col("_id").isNotNull())
-            .groupBy("rewardsReceiptStatus", n.alias("item_rows"))
+            .groupBy("rewardsReceiptStatus", "item_rows")
             .agg(F.count(F.lit(1)).alias("receipts")))
 
 

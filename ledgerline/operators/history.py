@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import json as J
 from ledgerline.functions.time import MS_PER_DAY
 from ledgerline.operators.normalize import USER_COLUMNS, keep_last, user_columns
-from ledgerline.sources.lines import EXPORT_ORDER, export_date
+from ledgerline.sources.lines import EXPORT_ORDER, LINE_KEY, export_date
 
 
 def _order():
@@ -26,7 +26,8 @@ def _order():
 
 def receipt_versions(docs: DataFrame) -> DataFrame:
     """Per receipt id: versions exported, the kept one, first and last landing."""
-    v = docs.select(*EXPORT_ORDER, J.get_oid(F.col("doc"), "_id").alias("_id")).where(F.col("_id").isNotNull())
+    v = (docs.select(*EXPORT_ORDER, J.get_oid(F.col("doc"), "_id").alias("_id")).where(F.col("_id").isNotNull())
+         .dropDuplicates(list(LINE_KEY)))
     g = v.groupBy("_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.max_by(F.struct("file_name", "line_no"), _order()).alias("kept"),
@@ -39,7 +40,7 @@ def status_transitions(docs: DataFrame) -> DataFrame:
     """Status changes between consecutive exported versions of a receipt."""
     v = (docs.select(*EXPORT_ORDER, J.get_oid(F.col("doc"), "_id").alias("_id"),
                      J.get_string(F.col("doc"), "$.rewardsReceiptStatus").alias("to_status"))
-         .where(F.col("_id").isNotNull()))
+         .where(F.col("_id").isNotNull()).dropDuplicates(list(LINE_KEY)))
     w = Window.partitionBy("_id").orderBy(*EXPORT_ORDER)
     t = (v.withColumn("from_status", F.lag("to_status").over(w))
          .withColumn("_n", F.row_number().over(w))
@@ -54,7 +55,7 @@ def stale_version_wins(docs: DataFrame) -> DataFrame:
     v = (docs.select(*EXPORT_ORDER, J.get_oid(d, "_id").alias("_id"),
                      J.get_date(d, "modifyDate").alias("m"),
                      J.get_string(d, "$.rewardsReceiptStatus").alias("s"))
-         .where(F.col("_id").isNotNull()))
+         .where(F.col("_id").isNotNull()).dropDuplicates(list(LINE_KEY)))
     g = v.groupBy("_id").agg(
         F.max_by(F.struct("m", "s"), _order()).alias("kept"),
         F.max("m").alias("max_modify_date"),
@@ -70,7 +71,7 @@ def _lag_lines(docs: DataFrame) -> DataFrame:
     d = F.col("doc")
     c = J.get_date(d, "createDate")
     return (docs.select(*EXPORT_ORDER, J.get_oid(d, "_id").alias("receipt_id"), c.alias("createDate"))
-            .where(F.col("createDate").isNotNull())
+            .where(F.col("createDate").isNotNull()).dropDuplicates(list(LINE_KEY))
             .withColumn("lag_us", F.unix_micros("landed_at") - F.col("createDate") * 1000))
 
 
@@ -93,7 +94,8 @@ _USER_VALUES = [c for c in USER_COLUMNS if c != "_id"]
 
 
 def typed_user_versions(docs: DataFrame) -> DataFrame:
-    return docs.select(*EXPORT_ORDER, *user_columns(F.col("doc")))
+    """Typed users columns of every exported user line (copies dropped)."""
+    return docs.select(*EXPORT_ORDER, *user_columns(F.col("doc"))).dropDuplicates(list(LINE_KEY))
 
 
 def user_duplicate_records(docs: DataFrame) -> DataFrame:
@@ -147,7 +149,8 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
     key stays small; partial aggregation collapses heavily repeated texts
     before the shuffle.
     """
-    h = docs.select("export", *EXPORT_ORDER, F.sha2(F.col("json"), 256).alias("json_sha256"))
+    h = (docs.select("export", *EXPORT_ORDER, F.sha2(F.col("json"), 256).alias("json_sha256"))
+         .dropDuplicates(list(LINE_KEY)))
     g = h.groupBy("export", "json_sha256").agg(
         F.count(F.lit(1)).alias("occurrences"), F.countDistinct("file_name").alias("files"),
         F.min(F.struct(*[F.col(c) for c in EXPORT_ORDER])).alias("first"))

@@ -53,16 +53,19 @@ def assign_item_ids(docs: DataFrame) -> DataFrame:
     """Item rows with `item_id` numbering them 1..n without gaps, documents in
     export order, then by array position.
 
-    `docs` must hold one row per line (landed-twice copies removed). Items are
-    grouped into blocks of at most BLOCK_LINES lines of one file; each block
-    numbers its own items, and block start offsets come from a distributed
-    running total over the much smaller block table. The block shuffle is the
-    only shuffle of item rows.
+    Items are grouped into blocks of at most BLOCK_LINES lines of one file;
+    each block numbers its own items, and block start offsets come from a
+    distributed running total over the much smaller block table. Copies of
+    a row that landed twice fall into the same block and are dropped there,
+    so the block shuffle is the only shuffle of item rows.
     """
-    items = item_rows(docs).withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
     keys = ["landed_at", "file_name", "_blk"]
+    items = (item_rows(docs).withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
+             .repartition(*keys))
+    copy_w = Window.partitionBy(*keys, "line_no", "item_index").orderBy("line_no")
+    unique = items.withColumn("_c", F.row_number().over(copy_w)).where(F.col("_c") == 1).drop("_c")
     w = Window.partitionBy(*keys).orderBy("line_no", "item_index")
-    ranked = items.withColumn("_r", F.row_number().over(w))
+    ranked = unique.withColumn("_r", F.row_number().over(w))
     sizes = ranked.groupBy(*keys).agg(F.max("_r").alias("_n"))
     starts = exclusive_prefix_sum(sizes, keys, "_n", "_start").drop("_n")
     return (ranked.join(starts, keys)
@@ -119,7 +122,9 @@ def infer_item_schema(docs: DataFrame) -> DataFrame:
 def item_schema_drift(docs: DataFrame) -> DataFrame:
     """Per item key and export date: items carrying the key and the class
     the inference rules give on that date's items alone."""
-    kv = item_key_values(item_rows(docs)).withColumn("export_date", export_date(F.col("file_name")))
+    kv = (item_key_values(item_rows(docs)).select("file_name", "line_no", "item_index", "field", "value_class")
+          .dropDuplicates(["file_name", "line_no", "item_index", "field"])
+          .withColumn("export_date", export_date(F.col("file_name"))))
     return kv.groupBy("field", "export_date").agg(
         F.count(F.lit(1)).alias("items_with_field"),
         J.merge_classes(F.min("value_class"), F.max("value_class")).alias("type"))

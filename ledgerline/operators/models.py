@@ -34,15 +34,10 @@ def _count_items(objs: Column, pred) -> Column:
     return F.size(F.filter(objs, lambda e: pred(e["item"]))).cast("double")
 
 
-def receipt_features(kept: DataFrame) -> DataFrame:
-    """Numeric features per kept receipt (status, finish and point fields
-    are not used)."""
-    d = F.col("doc")
-    objs = F.coalesce(object_elements(d), F.array())
-    n = F.size(objs).cast("double")
-    price_sum = F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(
-        J.get_number(e["item"], "$.linePrice"), F.lit(0.0)))
-    total = F.coalesce(F.col("totalSpent"), F.lit(0.0))
+def feature_fields(doc: Column) -> dict:
+    """Per kept receipt: item-level features, computed from its document
+    before the keep-last shuffle."""
+    objs = F.coalesce(object_elements(doc), F.array())
 
     def flag(path):
         return lambda it: F.coalesce(J.get_flag(it, path), F.lit(0)) == 1
@@ -50,22 +45,35 @@ def receipt_features(kept: DataFrame) -> DataFrame:
     def present(path):
         return lambda it: ~J.is_missing(it, path)
 
+    return {
+        "declared_items": F.coalesce(J.get_number(doc, "$.purchasedItemCount"), F.lit(-1.0)),
+        "item_rows": F.size(objs).cast("double"),
+        "needs_review": _count_items(objs, flag("$.needsReview")),
+        "flagged_barcode": _count_items(objs, present("$.flaggedBarcode")),
+        "flagged_price": _count_items(objs, present("$.flaggedPrice")),
+        "without_quantity": _count_items(objs, lambda it: J.is_missing(it, "$.quantity")),
+        "without_barcode": _count_items(objs, lambda it: J.is_missing(it, "$.barcode")),
+        "with_brand_code": _count_items(objs, present("$.brandCode")),
+        "with_partner_sku": _count_items(objs, present("$.partnerSku")),
+        "price_sum": F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(
+            J.get_number(e["item"], "$.linePrice"), F.lit(0.0))),
+    }
+
+
+def receipt_features(kept: DataFrame) -> DataFrame:
+    """Numeric features per kept receipt (status, finish and point fields
+    are not used). `kept` carries feature_fields."""
+    total = F.coalesce(F.col("totalSpent"), F.lit(0.0))
+    n = F.col("item_rows")
     f = kept.where(F.col("_id").isNotNull()).select(
         F.col("_id").alias("receipt_id"), "rewardsReceiptStatus", "userId", "totalSpent",
         F.log1p(F.greatest(total, F.lit(0.0))).alias("log_total"),
-        F.coalesce(J.get_number(d, "$.purchasedItemCount"), F.lit(-1.0)).alias("declared_items"),
-        n.alias("item_rows"),
-        _count_items(objs, flag("$.needsReview")).alias("needs_review"),
-        _count_items(objs, present("$.flaggedBarcode")).alias("flagged_barcode"),
-        _count_items(objs, present("$.flaggedPrice")).alias("flagged_price"),
-        _count_items(objs, lambda it: J.is_missing(it, "$.quantity")).alias("without_quantity"),
-        _count_items(objs, lambda it: J.is_missing(it, "$.barcode")).alias("without_barcode"),
-        _count_items(objs, present("$.brandCode")).alias("with_brand_code"),
-        _count_items(objs, present("$.partnerSku")).alias("with_partner_sku"),
+        "declared_items", "item_rows", "needs_review", "flagged_barcode", "flagged_price",
+        "without_quantity", "without_barcode", "with_brand_code", "with_partner_sku",
         F.col("purchaseDate").isNotNull().cast("double").alias("has_purchase_date"),
         F.coalesce((F.col("createDate") - F.col("purchaseDate")) / 86_400_000.0, F.lit(-1.0)).alias("purchase_gap_days"),
-        (total - price_sum).alias("price_gap"),
-        F.log1p(F.when(n > 0, F.greatest(price_sum, F.lit(0.0)) / n).otherwise(F.lit(0.0))).alias("log_mean_price"),
+        (total - F.col("price_sum")).alias("price_gap"),
+        F.log1p(F.when(n > 0, F.greatest(F.col("price_sum"), F.lit(0.0)) / n).otherwise(F.lit(0.0))).alias("log_mean_price"),
     )
     per_user = (f.where(F.col("userId").isNotNull()).groupBy("userId")
                 .agg(F.count(F.lit(1)).cast("double").alias("user_receipts")))

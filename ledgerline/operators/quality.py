@@ -215,32 +215,39 @@ def receipt_date_anomalies(receipts: DataFrame) -> DataFrame:
 
 
 def _sum_over_items(doc: Column, value) -> Column:
-    objs = object_elements(doc)
-    return F.aggregate(F.coalesce(objs, F.array()), F.lit(0.0),
-                       lambda acc, e: acc + F.coalesce(value(e["item"]), F.lit(0.0)))
+    objs = F.coalesce(object_elements(doc), F.array())
+    return F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(value(e["item"]), F.lit(0.0)))
+
+
+def total_mismatch_fields(doc: Column) -> dict:
+    """Per kept receipt: the summed item linePrice and the item count."""
+    return {"items_total": _sum_over_items(doc, lambda it: J.get_number(it, "$.linePrice")),
+            "item_rows": F.coalesce(F.size(object_elements(doc)), F.lit(0)).cast("int")}
 
 
 def receipt_total_mismatch(kept: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Kept receipt versions whose totalSpent differs from the sum of their
-    items' linePrice by more than `tolerance`."""
-    n = F.coalesce(F.size(object_elements(F.col("doc"))), F.lit(0))
-    total = _sum_over_items(F.col("doc"), lambda it: J.get_number(it, "$.linePrice"))
-    return (kept.where(F.col("_id").isNotNull() & F.col("totalSpent").isNotNull())
-            .select(F.col("_id").alias("receipt_id"), "totalSpent", total.alias("items_total"),
-                    n.cast("int").alias("item_rows"))
-            .where((F.col("item_rows") > 0) & (F.abs(F.col("totalSpent") - F.col("items_total")) > tolerance)))
+    items' linePrice by more than `tolerance` (`kept` carries
+    total_mismatch_fields)."""
+    return (kept.where(F.col("_id").isNotNull() & F.col("totalSpent").isNotNull() & (F.col("item_rows") > 0)
+                       & (F.abs(F.col("totalSpent") - F.col("items_total")) > tolerance))
+            .select(F.col("_id").alias("receipt_id"), "totalSpent", "items_total", "item_rows"))
+
+
+def count_mismatch_fields(doc: Column) -> dict:
+    """Per kept receipt: the declared item count (a JSON number) and the
+    count from the items (their numeric quantity, else 1 each)."""
+    return {"declared": J.get_json_number(doc, "$.purchasedItemCount"),
+            "counted": _sum_over_items(doc, lambda it: F.coalesce(J.get_json_number(it, "$.quantity"),
+                                                                  F.lit(1.0)))}
 
 
 def item_count_mismatch(kept: DataFrame) -> DataFrame:
     """Kept receipt versions whose declared purchasedItemCount differs from
-    the quantities on their items (1 per item without a numeric quantity)."""
-    declared = J.get_json_number(F.col("doc"), "$.purchasedItemCount")
-    objs = F.coalesce(object_elements(F.col("doc")), F.array())
-    counted = F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(
-        J.get_json_number(e["item"], "$.quantity"), F.lit(1.0)))
-    return (kept.where(F.col("_id").isNotNull())
-            .select(F.col("_id").alias("receipt_id"), declared.alias("declared"), counted.alias("counted"))
-            .where(F.col("declared").isNotNull() & (F.col("declared") != F.col("counted"))))
+    the quantities on their items (`kept` carries count_mismatch_fields)."""
+    return (kept.where(F.col("_id").isNotNull() & F.col("declared").isNotNull()
+                       & (F.col("declared") != F.col("counted")))
+            .select(F.col("_id").alias("receipt_id"), "declared", "counted"))
 
 
 def duplicate_receipt_scans(receipts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import items as I
@@ -48,11 +48,16 @@ class ExportTables:
         return out
 
     def docs(self, export: str) -> DataFrame:
-        """Kept documents of an export, one per distinct line."""
-        return L.parsed_documents(L.unique_lines(self.lines(export)))
+        """Kept documents of an export, one per landed row.
+
+        Copies of a row that landed twice are not removed here: the operators
+        drop them after projecting the few fields they need, so the shuffle
+        that removes copies moves narrow rows instead of whole lines.
+        """
+        return L.parsed_documents(self.lines(export))
 
     def all_docs(self) -> DataFrame:
-        return L.parsed_documents(L.unique_lines(self.all_lines()))
+        return L.parsed_documents(self.all_lines())
 
     @cached_property
     def receipts(self) -> DataFrame:
@@ -73,11 +78,18 @@ class ExportTables:
     @cached_property
     def kept(self) -> DataFrame:
         """The kept version of each receipt: typed columns plus its `doc`."""
+        return self.kept_with(doc=F.col("doc"))
+
+    def kept_with(self, **fields: Column) -> DataFrame:
+        """The kept version of each receipt: typed columns plus `fields`,
+        expressions over its document evaluated before the keep-last shuffle,
+        so only those (small) values cross the network, not whole documents."""
         docs = L.parsed_documents(self.lines("receipts"))
-        cols = N.receipt_columns(F.col("doc"))
-        return N.keep_last(docs.select(*L.EXPORT_ORDER, *cols, "doc"))
+        derived = [c.alias(name) for name, c in fields.items()]
+        return N.keep_last(docs.select(*L.EXPORT_ORDER, *N.receipt_columns(F.col("doc")), *derived))
 
     @cached_property
     def items(self) -> DataFrame:
         """Item rows of every receipt version with dense item ids."""
         return I.assign_item_ids(self.docs("receipts"))
+

@@ -29,6 +29,16 @@ def _t(spark: SparkSession, root: str) -> ExportTables:
     return ExportTables(spark, root)
 
 
+def _kept(spark: SparkSession, root: str, fields) -> DataFrame:
+    """Kept receipt versions carrying the fields an operator derives from
+    the document."""
+    return _t(spark, root).kept_with(**fields(F.col("doc")))
+
+
+def _items_kept(t: ExportTables) -> DataFrame:
+    return t.kept_with(**B.item_summary_fields(F.col("doc")))
+
+
 # ---- sources ----------------------------------------------------------------
 
 def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -100,17 +110,17 @@ def avg_spend_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 def item_count_by_status(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return Bu.item_count_by_status(t.receipts, t.items)
+    return Bu.item_count_by_status(t.receipts, t.docs("receipts"))
 
 
 def quantity_by_status(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return Bu.quantity_by_status(t.receipts, t.items)
+    return Bu.quantity_by_status(t.receipts, t.docs("receipts"))
 
 
 def business_answers(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return Bu.business_answers(t.receipts, t.items)
+    return Bu.business_answers(t.receipts, t.docs("receipts"))
 
 
 def spend_by_status_month(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +128,7 @@ def spend_by_status_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def items_per_receipt_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return Bu.items_per_receipt_histogram(_t(spark, root).kept)
+    return Bu.items_per_receipt_histogram(_kept(spark, root, Bu.item_rows_field))
 
 
 def daily_receipt_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -153,22 +163,22 @@ def receipt_points_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_brands_latest_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.top_brands_latest_month(t.receipts, t.kept, t.brands)
+    return B.top_brands_latest_month(t.receipts, _items_kept(t), t.brands)
 
 
 def brand_rank_change(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.brand_rank_change(t.receipts, t.kept, t.brands)
+    return B.brand_rank_change(t.receipts, _items_kept(t), t.brands)
 
 
 def top_brand_spend_new_users(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.top_brand_spend_new_users(t.receipts, t.kept, t.users, t.brands, as_of=AS_OF)
+    return B.top_brand_spend_new_users(t.receipts, _items_kept(t), t.users, t.brands, as_of=AS_OF)
 
 
 def top_brand_receipts_new_users(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.top_brand_receipts_new_users(t.receipts, t.kept, t.users, t.brands, as_of=AS_OF)
+    return B.top_brand_receipts_new_users(t.receipts, _items_kept(t), t.users, t.brands, as_of=AS_OF)
 
 
 def brands_shared_barcodes(spark: SparkSession, root: str) -> DataFrame:
@@ -186,12 +196,12 @@ def cpg_brand_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_category_spend(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.brand_category_spend(t.kept, t.brands)
+    return B.brand_category_spend(_items_kept(t), t.brands)
 
 
 def item_barcode_match_rate(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.item_barcode_match_rate(t.kept, t.brands)
+    return B.item_barcode_match_rate(_items_kept(t), t.brands)
 
 
 # ---- quality ----------------------------------------------------------------
@@ -251,11 +261,11 @@ def receipt_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receipt_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return Q.receipt_total_mismatch(_t(spark, root).kept)
+    return Q.receipt_total_mismatch(_kept(spark, root, Q.total_mismatch_fields))
 
 
 def item_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return Q.item_count_mismatch(_t(spark, root).kept)
+    return Q.item_count_mismatch(_kept(spark, root, Q.count_mismatch_fields))
 
 
 def duplicate_receipt_scans(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +318,7 @@ def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_barcodes(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_top_barcodes(_t(spark, root).items)
+    return A.approx_top_barcodes(_t(spark, root).docs("receipts"))
 
 
 def approx_landing_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +338,7 @@ def receipt_rejection_model(spark: SparkSession, root: str, model_dir: str | Non
     model, and score open receipts and the holdout examples."""
     from ledgerline.operators import models as M
     from ledgerline.sinks.tables import default_output_root, new_run_dir
-    examples = M.rejection_examples(M.receipt_features(_t(spark, root).kept))
+    examples = M.rejection_examples(M.receipt_features(_kept(spark, root, M.feature_fields)))
     model = M.fit_rejection_model(examples)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/receipt_rejection")
     model.write().overwrite().save(path)
@@ -340,7 +350,7 @@ def spend_anomaly_model(spark: SparkSession, root: str, model_dir: str | None =
     receipt by its distance to the nearest centre."""
     from ledgerline.operators import models as M
     from ledgerline.sinks.tables import default_output_root, new_run_dir
-    features = M.anomaly_features(_t(spark, root).kept)
+    features = M.anomaly_features(_kept(spark, root, M.feature_fields))
     model = M.fit_anomaly_model(features)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/spend_anomaly")
     model.write().overwrite().save(path)
