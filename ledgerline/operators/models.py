@@ -9,7 +9,7 @@ distributed fitting.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +27,7 @@ REJECTION_FEATURES = [
     "log_total", "declared_items", "item_rows", "needs_review", "flagged_barcode", "flagged_price",
     "without_quantity", "without_barcode", "with_brand_code", "with_partner_sku", "has_purchase_date",
     "purchase_gap_days", "price_gap", "log_mean_price", "user_receipts",
+    "needs_review_share", "flagged_share", "brand_code_share", "quantity_missing_share", "declared_gap",
 ]
 
 
@@ -75,6 +76,15 @@ def receipt_features(kept: DataFrame) -> DataFrame:
         (total - F.col("price_sum")).alias("price_gap"),
         F.log1p(F.when(n > 0, F.greatest(F.col("price_sum"), F.lit(0.0)) / n).otherwise(F.lit(0.0))).alias("log_mean_price"),
     )
+    def share(c):
+        return F.when(n > 0, F.col(c) / n).otherwise(F.lit(0.0))
+
+    f = f.select("*", share("needs_review").alias("needs_review_share"),
+                 share("flagged_barcode").alias("flagged_share"),
+                 share("with_brand_code").alias("brand_code_share"),
+                 share("without_quantity").alias("quantity_missing_share"),
+                 F.when(F.col("declared_items") >= 0, F.col("declared_items") - n).otherwise(F.lit(0.0))
+                 .alias("declared_gap"))
     per_user = (f.where(F.col("userId").isNotNull()).groupBy("userId")
                 .agg(F.count(F.lit(1)).cast("double").alias("user_receipts")))
     return (f.join(per_user, "userId", "left")
@@ -89,11 +99,13 @@ def rejection_examples(features: DataFrame) -> DataFrame:
 
 
 def fit_rejection_model(examples: DataFrame, seed: int = 7) -> PipelineModel:
-    """Gradient-boosted trees on the non-holdout labelled receipts."""
+    """A random forest on the non-holdout labelled receipts (trees are grown
+    in parallel by Spark ML; shallow trees keep it stable on few examples)."""
     train = examples.where(F.col("label").isNotNull() & ~F.col("holdout"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=REJECTION_FEATURES, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=200, maxDepth=6,
+                               minInstancesPerNode=3, seed=seed),
     ])
     return pipe.fit(train)
 
@@ -115,8 +127,7 @@ def anomaly_features(kept: DataFrame) -> DataFrame:
     return f.select(
         "receipt_id", "rewardsReceiptStatus", "totalSpent", "item_rows", "log_total", "log_mean_price",
         (F.abs(F.col("price_gap")) / (F.abs(total) + 1.0)).alias("price_gap_ratio"),
-        F.when(F.col("declared_items") >= 0, F.abs(F.col("declared_items") - F.col("item_rows")))
-        .otherwise(F.lit(0.0)).alias("declared_gap"))
+        F.abs(F.col("declared_gap")).alias("declared_gap"))
 
 
 def fit_anomaly_model(features: DataFrame, k: int = 8, seed: int = 11) -> PipelineModel:
