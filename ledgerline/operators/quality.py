@@ -113,18 +113,22 @@ def orphan_receipts(receipts: DataFrame, users: DataFrame) -> DataFrame:
     """One row: receipts whose userId is NOT IN users._id, three-valued.
 
     With no users every receipt counts; one null user id makes the count 0;
-    otherwise receipts with a non-null userId matching no id count. Written
-    as an anti join plus two scalar facts about users, so nothing is
-    broadcast whatever the size of users.
+    otherwise receipts with a non-null userId matching no id count.
+    Receipts are counted per userId first (the hot user id becomes one row),
+    then meet the distinct user ids in an outer join; two facts about users
+    (rows, null ids) decide the three-valued cases. Nothing is broadcast
+    whatever the size of users.
     """
-    facts = users.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_id").isNull(), 1)).alias("nulls"))
-    n_users = facts.select("n").scalar()
-    null_ids = facts.select("nulls").scalar()
-    all_receipts = receipts.agg(F.count(F.lit(1))).scalar()
-    ids = user_ids(users).withColumnRenamed("_id", "userId")
-    anti = receipts.where(F.col("userId").isNotNull()).select("userId").join(ids, "userId", "left_anti")
-    return anti.agg(F.count(F.lit(1)).alias("c")).select(
-        F.when(n_users == 0, all_receipts).when(null_ids > 0, F.lit(0)).otherwise(F.col("c"))
+    per_user = receipts.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    ids = user_ids(users).select(F.col("_id").alias("userId"), F.lit(True).alias("_known"))
+    counted = per_user.join(ids, "userId", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.when(F.col("userId").isNotNull() & F.col("_known").isNull(), F.col("n"))),
+                   F.lit(0)).alias("orphans"))
+    facts = users.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                               F.count(F.when(F.col("_id").isNull(), 1)).alias("nulls"))).scalar()
+    return counted.select(
+        F.when(facts["n"] == 0, F.col("total")).when(facts["nulls"] > 0, F.lit(0)).otherwise(F.col("orphans"))
         .cast("bigint").alias("invalid_user_id_count"))
 
 

@@ -31,7 +31,7 @@ class ExportTables:
         self.landed_by = landed_by
 
     def lines(self, export: str) -> DataFrame:
-        df = L.read_lines(self.spark, self.root, export)
+        df = L.spread(L.read_lines(self.spark, self.root, export))
         if self.landed_by is not None:
             ts = self.landed_by
             if isinstance(ts, str):

@@ -39,6 +39,13 @@ def _items_kept(t: ExportTables) -> DataFrame:
     return t.kept_with(**B.item_summary_fields(F.col("doc")))
 
 
+def _items_kept_once(spark: SparkSession, t: ExportTables) -> DataFrame:
+    """Kept versions with item summaries, written once to the checkpoint
+    folder for jobs that read them several times."""
+    ensure_checkpoint_dir(spark)
+    return _items_kept(t).checkpoint()
+
+
 # ---- sources ----------------------------------------------------------------
 
 def parse_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -163,12 +170,14 @@ def receipt_points_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_brands_latest_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.top_brands_latest_month(t.receipts, _items_kept(t), t.brands)
+    kept = _items_kept_once(spark, t)
+    return B.top_brands_latest_month(kept, kept, t.brands)
 
 
 def brand_rank_change(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return B.brand_rank_change(t.receipts, _items_kept(t), t.brands)
+    kept = _items_kept_once(spark, t)
+    return B.brand_rank_change(kept, kept, t.brands)
 
 
 def top_brand_spend_new_users(spark: SparkSession, root: str) -> DataFrame:
@@ -252,8 +261,12 @@ def orphan_receipt_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The six checks on the same loaded tables: receipts and users are
+    built once and checkpointed to the session's checkpoint folder, then
+    every check reads them."""
+    ensure_checkpoint_dir(spark)
     t = _t(spark, root)
-    return Q.quality_checks(t.receipts, t.users, AS_OF)
+    return Q.quality_checks(t.receipts.checkpoint(), t.users.checkpoint(), AS_OF)
 
 
 def receipt_date_anomalies(spark: SparkSession, root: str) -> DataFrame:

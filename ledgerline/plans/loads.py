@@ -46,26 +46,28 @@ def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
     run = new_run_dir(out_root)
     prev_dir = previous.run_dir if isinstance(previous, LoadResult) else previous
 
-    all_lines = lines["receipts"].unionByName(lines["users"]).unionByName(lines["brands"])
-    quarantine = overwrite_table(L.quarantine_bad_lines(all_lines), f"{run}/quarantine")
-
-    parsed = {e: L.parsed_documents(L.unique_lines(lines[e])).persist(StorageLevel.MEMORY_AND_DISK)
-              for e in L.EXPORTS}
+    # Each export is parsed once; the parse feeds both the quarantine and the
+    # tables, and is dropped from the cache when the run is written.
+    parsed = {e: L.with_parse(lines[e]).persist(StorageLevel.MEMORY_AND_DISK) for e in L.EXPORTS}
     try:
+        bad = [_rejected(parsed[e]) for e in L.EXPORTS]
+        quarantine = overwrite_table(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{run}/quarantine")
+        kept = {e: parsed[e].where(F.col("reason").isNull()).drop("reason") for e in L.EXPORTS}
         receipts = overwrite_table(
-            N.keep_last(N.typed_receipts(parsed["receipts"])).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
-        schema = I.collect_schema(I.infer_item_schema(parsed["receipts"]))
-        items = overwrite_table(I.receipt_items_table(I.assign_item_ids(parsed["receipts"]), schema),
+            N.keep_last(N.typed_receipts(kept["receipts"])).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
+        schema = I.collect_schema(I.infer_item_schema(kept["receipts"]))
+        items = overwrite_table(I.receipt_items_table(I.assign_item_ids(kept["receipts"]), schema),
                                 f"{run}/receipt_items")
         incoming = {
-            "brands": N.keep_last(N.typed_brands(parsed["brands"])).select(N.BRAND_COLUMNS),
-            "users": N.keep_last(N.typed_users(parsed["users"])).select(N.USER_COLUMNS),
+            "brands": N.keep_last(N.typed_brands(kept["brands"])).select(N.BRAND_COLUMNS),
+            "users": N.keep_last(N.typed_users(kept["users"])).select(N.USER_COLUMNS),
         }
         merged = {}
         for name, df in incoming.items():
             existing = spark.read.parquet(f"{prev_dir}/{name}") if prev_dir else None
             merged[name] = overwrite_table(N.upsert(existing, df), f"{run}/{name}")
-        attempted = {e: parsed[e].count() for e in L.EXPORTS}
+        # Attempted: kept lines, a row that landed twice counted once.
+        attempted = {e: kept[e].select(*L.LINE_KEY).distinct().count() for e in L.EXPORTS}
     finally:
         for df in parsed.values():
             df.unpersist()
@@ -103,20 +105,35 @@ def load_receipts(spark: SparkSession, root: str, out_root: str | None = None) -
     """Quarantine the receipt lines that do not parse, write the receipts
     table (replacing any earlier one) and return it."""
     run = new_run_dir(out_root or default_output_root(spark))
-    lines = ExportTables(spark, root).lines("receipts")
-    overwrite_table(L.quarantine_bad_lines(lines), f"{run}/quarantine")
-    return overwrite_table(N.receipts_table(lines), f"{run}/receipts")
+    parsed = L.with_parse(ExportTables(spark, root).lines("receipts")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_table(_rejected(parsed), f"{run}/quarantine")
+        kept = parsed.where(F.col("reason").isNull())
+        return overwrite_table(N.keep_last(N.typed_receipts(kept)).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
+    finally:
+        parsed.unpersist()
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of parsed lines: one per distinct rejected line."""
+    return (parsed.where(F.col("reason").isNotNull()).dropDuplicates(list(L.LINE_KEY))
+            .select("export", "file_name", "line_no", "line", "reason"))
 
 
 def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | None) -> DataFrame:
     run = new_run_dir(out_root or default_output_root(spark))
-    lines = ExportTables(spark, root).lines(name)
-    overwrite_table(L.quarantine_bad_lines(lines), f"{run}/quarantine")
-    builder = N.users_table if name == "users" else N.brands_table
-    # Export files are upserted in landing order: the last version per id
-    # wins and ids missing from later files stay. On one pass over all files
-    # that is the last row per id in export order.
-    return overwrite_table(N.upsert(None, builder(lines)), f"{run}/{name}")
+    parsed = L.with_parse(ExportTables(spark, root).lines(name)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_table(_rejected(parsed), f"{run}/quarantine")
+        typed = N.typed_users if name == "users" else N.typed_brands
+        columns = N.USER_COLUMNS if name == "users" else N.BRAND_COLUMNS
+        # Export files are upserted in landing order: the last version per id
+        # wins and ids missing from later files stay. On one pass over all
+        # files that is the last row per id in export order.
+        table = N.keep_last(typed(parsed.where(F.col("reason").isNull()))).select(columns)
+        return overwrite_table(N.upsert(None, table), f"{run}/{name}")
+    finally:
+        parsed.unpersist()
 
 
 def load_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -41,6 +41,22 @@ def read_lines(spark: SparkSession, root: str, export: str) -> DataFrame:
     return df.select(F.lit(export).alias("export"), "file_name", "line_no", "landed_at", "line")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines hash-partitioned by (file_name, line_no) over all cores when the
+    scan yields fewer partitions than cores.
+
+    Parsing is the CPU-heavy step; a small table stored in few row groups
+    would otherwise be parsed by a few tasks. The hash partitioning also
+    serves the later removal of landed-twice copies, which is keyed the
+    same way and so needs no further shuffle. Large inputs already scan as
+    many partitions and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, *LINE_KEY)
+    return lines
+
+
 def read_all_lines(spark: SparkSession, root: str, exports: Iterable[str] = EXPORTS) -> DataFrame:
     """The landed lines of several exports, stacked."""
     frames = [read_lines(spark, root, e) for e in exports]
@@ -65,16 +81,17 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
 
 
 def _with_parsed(lines: DataFrame) -> DataFrame:
-    """`lines` plus `_q` = struct(json, doc) of each line, and `_reason`.
+    """`lines` plus `_q` = struct(json, doc, reason) of each line.
 
     The parse runs in staged projections: the braced slice, then one parse
     of the slice wrapped with its own hash (see parse_wrapped), then the
     check and the document. Each stage uses the previous one's expensive
     column twice, so Catalyst keeps the stages apart and every line is
-    parsed exactly once. The reason then comes out of a one-element explode,
-    a generator that filters on it cannot be pushed below; a plain projection
-    would let Catalyst copy the whole parse into a pushed-down filter. Only
-    the short reason passes through the generator.
+    parsed exactly once. The result then passes through a one-element
+    explode: Catalyst does not push filters on a generator's output below
+    it, so a filter on anything read from the document (an id, a date)
+    stays above the parse instead of being copied, parse and all, into the
+    scan.
     """
     enable_duplicate_keys(lines.sparkSession)
     line = F.col("line")
@@ -82,25 +99,23 @@ def _with_parsed(lines: DataFrame) -> DataFrame:
     s2 = s1.select("*", parse_wrapped(F.col("_json")).alias("_w"), F.xxhash64("_json").alias("_tag"))
     ok = F.try_variant_get(F.col("_w"), "$[1]", "bigint") == F.col("_tag")
     doc = F.when(ok, F.try_variant_get(F.col("_w"), "$[0]", "variant"))
-    s3 = s2.select(*lines.columns, F.struct(F.col("_json").alias("json"), doc.alias("doc")).alias("_q"))
-    reason = (F.when(F.col("_q.json").isNull(), F.lit("no_json"))
-              .when(F.col("_q.doc").isNull(), F.lit("bad_json"))
-              .otherwise(F.lit("")))
-    return s3.select("*", F.explode(F.array(reason)).alias("_reason"))
+    s3 = s2.select(*lines.columns, F.col("_json"), doc.alias("_doc"))
+    reason = (F.when(F.col("_json").isNull(), F.lit("no_json"))
+              .when(F.col("_doc").isNull(), F.lit("bad_json")))
+    parsed = F.struct(F.col("_json").alias("json"), F.col("_doc").alias("doc"), reason.alias("reason"))
+    return s3.select(*lines.columns, F.explode(F.array(parsed)).alias("_q"))
 
 
 def with_parse(lines: DataFrame) -> DataFrame:
     """Add `json` (the braced slice), `doc` (its VARIANT, null when rejected)
     and `reason` (null when kept, else no_json / bad_json)."""
-    out = _with_parsed(lines)
-    return out.select(*lines.columns, F.col("_q.json").alias("json"), F.col("_q.doc").alias("doc"),
-                      F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"))
+    return _with_parsed(lines).select(*lines.columns, "_q.json", "_q.doc", "_q.reason")
 
 
 def parsed_documents(lines: DataFrame) -> DataFrame:
     """Kept lines with their document: export, file_name, line_no, landed_at,
     json, doc. Lines are not de-duplicated here."""
-    return (_with_parsed(lines).where(F.col("_reason") == "")
+    return (_with_parsed(lines).where(F.col("_q.reason").isNull())
             .select("export", "file_name", "line_no", "landed_at", "_q.json", "_q.doc"))
 
 
