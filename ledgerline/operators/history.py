@@ -161,14 +161,19 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
 
 def file_quality_summary(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, parsed and quarantined counts, distinct ids
-    and lines whose row landed more than once. `lines` are the raw rows."""
+    and lines whose row landed more than once. `lines` are the raw rows.
+
+    Every row is parsed where it is read and reduced to a narrow record
+    (reason, id); copies are counted on those records, so no raw line text
+    is shuffled.
+    """
     from ledgerline.sources.lines import with_parse
-    copies = (lines.groupBy("export", "file_name", "line_no")
-              .agg(F.count(F.lit(1)).alias("copies"), F.first("landed_at").alias("landed_at"),
-                   F.first("line").alias("line")))
-    p = with_parse(copies).select("export", "file_name", "line_no", "landed_at", "copies", "reason",
-                                  J.get_oid(F.col("doc"), "_id").alias("_id"))
-    return p.groupBy("file_name").agg(
+    p = with_parse(lines).select("export", "file_name", "line_no", "landed_at", "reason",
+                                 J.get_oid(F.col("doc"), "_id").alias("_id"))
+    per_line = p.groupBy("export", "file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("landed_at").alias("landed_at"),
+        F.first("reason").alias("reason"), F.first("_id").alias("_id"))
+    return per_line.groupBy("file_name").agg(
         F.first("export").alias("export"), F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("parsed"),

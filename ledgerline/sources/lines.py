@@ -126,9 +126,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct rejected line: export, file_name, line_no, the raw
-    line and the reason."""
-    return (with_parse(unique_lines(lines)).where(F.col("reason").isNotNull())
-            .select("export", "file_name", "line_no", "line", "reason"))
+    line and the reason.
+
+    Lines are parsed where they are read; only the (rare) rejected ones are
+    then de-duplicated, so landed-twice copies cost a shuffle of rejected
+    lines, not of the whole export.
+    """
+    return (with_parse(lines).where(F.col("reason").isNotNull())
+            .select("export", "file_name", "line_no", "line", "reason")
+            .dropDuplicates(list(LINE_KEY)))
 
 
 def export_date(file_name: Column) -> Column:

@@ -598,3 +598,38 @@ def test_approximate_summaries(spark, m):
         assert c == counts[b]
     twentieth = sorted(counts.values(), reverse=True)[min(19, len(counts) - 1)]
     assert all(b in top for b, c in counts.items() if c > twentieth)
+
+
+def test_validate_receipt_documents(spark, m):
+    import math as _m
+    import re
+    statuses = {"FINISHED", "REJECTED", "FLAGGED", "PENDING", "SUBMITTED"}
+    dates = ("createDate", "dateScanned", "finishedDate", "modifyDate", "purchaseDate", "pointsAwardedDate")
+    want = set()
+    for r in m.rdocs:
+        d, key = r["doc"], (r["file_name"], r["line_no"])
+        if model.oid(d) is None:
+            want.add(key + ("_id", "missing_id"))
+        for f in dates:
+            if d.get(f) is not None and model.date(d, f) is None:
+                want.add(key + (f, "bad_date"))
+        t = d.get("totalSpent")
+        if t is not None:
+            ok = (isinstance(t, (int, float)) and not isinstance(t, bool) and _m.isfinite(t)) or \
+                 (isinstance(t, str) and model.number(t) is not None)
+            if not ok:
+                want.add(key + ("totalSpent", "bad_amount"))
+        u = d.get("userId")
+        if u is not None and not (isinstance(u, str) and re.fullmatch(r"[0-9a-f]{24}", u)):
+            want.add(key + ("userId", "bad_user_id"))
+        if d.get("rewardsReceiptStatus") not in statuses:
+            want.add(key + ("rewardsReceiptStatus", "bad_status"))
+        if "rewardsReceiptItemList" in d:
+            lst = d["rewardsReceiptItemList"]
+            if not (isinstance(lst, list) and all(isinstance(x, dict) for x in lst)):
+                want.add(key + ("rewardsReceiptItemList", "bad_items"))
+        for _, it in model.item_objects(d):
+            for k, v in it.items():
+                if isinstance(v, (list, dict)):
+                    want.add(key + (k, "nested_item_value"))
+    assert got(spark, m, "validate_receipt_documents") == sorted(want, key=repr)
