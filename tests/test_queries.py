@@ -633,3 +633,16 @@ def test_validate_receipt_documents(spark, m):
                 if isinstance(v, (list, dict)):
                     want.add(key + (k, "nested_item_value"))
     assert got(spark, m, "validate_receipt_documents") == sorted(want, key=repr)
+
+
+def test_point_in_time_tables(spark, m):
+    cut = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+
+    def table(export, to_row, columns):
+        rows = [r for r in model.read_lines(m.root, export) if r["landed_at"] <= cut]
+        parsed = [dict(r, doc=model.parse(r["line"])[0]) for r in rows if model.parse(r["line"])[1] is None]
+        return norm(tuple(t[c] for c in columns) for t in model.keep_last(parsed, to_row)[0])
+
+    from ledgerline.operators import normalize as N
+    assert got(spark, m, "receipts_as_of") == table("receipts", model.receipt_row, N.RECEIPT_COLUMNS)
+    assert got(spark, m, "users_as_of") == table("users", model.user_row, N.USER_COLUMNS)
