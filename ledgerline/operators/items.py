@@ -81,30 +81,37 @@ def item_key_values(items: DataFrame) -> DataFrame:
     return kv.withColumn("value_class", J.value_class(F.schema_of_variant(F.col("value"))))
 
 
-def _first_key_positions(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+def _first_key_positions(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """Position of each key inside the item where it was first seen.
 
     Variants sort object keys, so the order within an item is read from the
-    document text, and only for the few items that introduced a key.
+    document text, and only for the few items that introduced a key: the
+    texts are filtered by those lines before any JSON is read. `texts` has
+    file_name, line_no and either `json` (the document text) or `line` (the
+    raw landed line, whose braced slice is the document).
     """
     wanted = broadcast_if_small(firsts.select("file_name", "line_no", "item_index").distinct())
-    texts = (docs.select("file_name", "line_no", "json").join(wanted, ["file_name", "line_no"])
-             .select("file_name", "line_no", "item_index",
-                     F.from_json("json", "struct<rewardsReceiptItemList: array<string>>")
-                     .getField("rewardsReceiptItemList").alias("raw")))
-    keyed = texts.select("file_name", "line_no", "item_index",
-                         F.json_object_keys(F.try_element_at("raw", F.col("item_index") + 1)).alias("keys"))
+    text = F.col("json") if "json" in texts.columns else J.json_slice(F.col("line"))
+    picked = (texts.join(wanted.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi")
+              .select("file_name", "line_no", text.alias("text")).dropDuplicates(["file_name", "line_no"])
+              .join(wanted, ["file_name", "line_no"]))
+    raw = (F.from_json("text", "struct<rewardsReceiptItemList: array<string>>")
+           .getField("rewardsReceiptItemList"))
+    keyed = picked.select("file_name", "line_no", "item_index",
+                          F.json_object_keys(F.try_element_at(raw, F.col("item_index") + 1)).alias("keys"))
     return (firsts.join(keyed, ["file_name", "line_no", "item_index"], "left")
             .withColumn("key_pos", F.array_position("keys", F.col("field")))
             .drop("keys"))
 
 
-def infer_item_schema(docs: DataFrame) -> DataFrame:
+def infer_item_schema(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """Every item key with its storage type and first-seen position.
 
     A key whose values all share one class gets it; mixed keys are TEXT.
     Positions follow first appearance: documents in export order, items by
-    array position, keys in their order within the item. `docs` needs `json`.
+    array position, keys in their order within the item. The key order of
+    the few items that introduced a key is read from `texts` (raw landed
+    lines, or documents with `json`); by default from `docs` itself.
     """
     kv = item_key_values(item_rows(docs))
     first = F.struct(*[F.col(c) for c in EXPORT_ORDER], F.col("item_index"))
@@ -113,7 +120,9 @@ def infer_item_schema(docs: DataFrame) -> DataFrame:
         F.min("value_class").alias("lo"), F.max("value_class").alias("hi"))
     firsts = per_key.select("field", "lo", "hi", "first",
                             *[F.col(f"first.{c}").alias(c) for c in ("file_name", "line_no", "item_index")])
-    placed = _first_key_positions(docs, firsts)
+    placed = _first_key_positions(docs if texts is None else texts, firsts)
+    # One row per distinct item key: the ordering covers the schema's
+    # columns, not the data.
     w = Window.orderBy("first", "key_pos", "field")
     return placed.select(F.row_number().over(w).cast("int").alias("position"), "field",
                          J.merge_classes(F.col("lo"), F.col("hi")).alias("type"))

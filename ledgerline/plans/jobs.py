@@ -91,7 +91,8 @@ def assign_item_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_item_schema(spark: SparkSession, root: str) -> DataFrame:
-    return I.infer_item_schema(_t(spark, root).docs("receipts"))
+    t = _t(spark, root)
+    return I.infer_item_schema(t.docs("receipts"), texts=t.lines("receipts"))
 
 
 def item_schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +106,7 @@ def item_fields_long(spark: SparkSession, root: str) -> DataFrame:
 def receipt_items(spark: SparkSession, root: str) -> DataFrame:
     """The wide items table, typed by the inferred item schema."""
     t = _t(spark, root)
-    schema = I.collect_schema(I.infer_item_schema(t.docs("receipts")))
+    schema = I.collect_schema(I.infer_item_schema(t.docs("receipts"), texts=t.lines("receipts")))
     return I.receipt_items_table(t.items, schema)
 
 

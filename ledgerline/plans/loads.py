@@ -150,7 +150,7 @@ def load_receipt_items(spark: SparkSession, root: str, out_root: str | None = No
     run = new_run_dir(out_root or default_output_root(spark))
     t = ExportTables(spark, root)
     docs = t.docs("receipts")
-    schema = I.collect_schema(I.infer_item_schema(docs))
+    schema = I.collect_schema(I.infer_item_schema(docs, texts=t.lines("receipts")))
     return overwrite_table(I.receipt_items_table(I.assign_item_ids(docs), schema), f"{run}/receipt_items")
 
 

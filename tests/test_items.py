@@ -99,3 +99,11 @@ def test_value_classes_on_made_up_items(spark):
     first = wide.where("item_id = 1").first()
     assert (first["b"], first["q"], first["f"], first["m"]) == ("1", 1, 1, "1")
     assert wide.where("item_id = 2").first()["w"] == 1.0
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_infer_item_schema_job_reads_key_order_from_lines(spark, which, request):
+    from ledgerline.plans import jobs
+    root = request.getfixturevalue(which)
+    got = sorted((r.position, r.field, r.type) for r in jobs.infer_item_schema(spark, root).collect())
+    assert got == model_schema(root)
