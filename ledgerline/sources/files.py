@@ -24,6 +24,13 @@ def _bare_path(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
+def _raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    # Lines end at '\n' only: a stray carriage return stays inside its line.
+    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json.gz")
+            .option("lineSep", "\n").text(root)
+            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path")))
+
+
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines from gzipped export files: export, file_name (relative to
     `root`), line_no (1-based within the decompressed file), landed_at (the
@@ -44,7 +51,49 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
                     "landed_at", "line"))
 
 
-def read_export_files(spark: SparkSession, root: str) -> DataFrame:
+def verify_export_files(spark: SparkSession, root: str, lines: DataFrame) -> None:
+    """Fail when a gzip file under `root` was not read whole.
+
+    Hadoop's gzip reader can end a truncated file early without an error.
+    Each file's trailer records its uncompressed size; it must match the
+    bytes read (line bytes plus the newlines between them, and possibly one
+    at the end). Files are listed without reading their content, and each
+    task reads only the 8-byte trailers of its files.
+    """
+    def trailer_sizes(batches):
+        # ISIZE (uncompressed size mod 2^32): the last 4 bytes of each file.
+        import pandas as pd
+        from pyarrow import fs
+
+        for pdf in batches:
+            sizes = []
+            for path in pdf["path"]:
+                filesystem, inner = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as f:
+                    n = f.size()
+                    tail = f.read_at(4, n - 4) if n >= 18 else b""
+                sizes.append(int.from_bytes(tail, "little") if len(tail) == 4 else -1)
+            yield pd.DataFrame({"path": pdf["path"], "isize": sizes})
+
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.json.gz").load(root).select("path"))
+    trailers = listed.mapInPandas(trailer_sizes, "path string, isize bigint")
+    read = lines.groupBy("path").agg(
+        (F.sum(F.octet_length("line")) + F.count(F.lit(1)) - 1).alias("bytes"))
+    mod = F.lit(1 << 32)
+    b = F.coalesce(F.col("bytes"), F.lit(0))
+    ok = (F.col("isize") == F.pmod(b, mod)) | (F.col("isize") == F.pmod(b + 1, mod))
+    bad = trailers.join(read, "path", "left").where(~ok).select("path").limit(5).collect()
+    if bad:
+        raise OSError(f"corrupt or truncated gzip export files: {[r['path'] for r in bad]}")
+
+
+def read_export_files(spark: SparkSession, root: str, verify: bool = True) -> DataFrame:
     """Kept documents of the export files under `root`: export, file_name,
-    line_no, json — the same rows parse_export_lines gives on landed lines."""
-    return parse_export_lines(read_export_lines(spark, root))
+    line_no, json — the same rows parse_export_lines gives on landed lines.
+    With `verify`, a truncated or corrupt file raises before any row is
+    returned."""
+    lines = read_export_lines(spark, root)
+    if verify:
+        verify_export_files(spark, root, _raw_lines(spark, root))
+    return parse_export_lines(lines)
