@@ -60,7 +60,8 @@ def _quarantine(batch: DataFrame) -> DataFrame:
             .select("export", "file_name", "line_no", "line", "reason"))
 
 
-def _upsert_job(spark: SparkSession, landing: str, work: str, export: str, typed, columns) -> DataFrame:
+def _upsert_job(spark: SparkSession, landing: str, work: str, export: str, typed, columns,
+                files_per_trigger: int = 1) -> DataFrame:
     table = f"{work}/table"
     quarantine = f"{work}/quarantine"
 
@@ -73,7 +74,7 @@ def _upsert_job(spark: SparkSession, landing: str, work: str, export: str, typed
         S.write_version(N.keep_last(merged), table, batch_id)
         batch.unpersist()
 
-    _run(line_stream(spark, landing, export), f"{work}/_checkpoint", batch_fn)
+    _run(line_stream(spark, landing, export, files_per_trigger), f"{work}/_checkpoint", batch_fn)
     final = S.latest_version(spark, table)
     if final is None:
         empty = spark.createDataFrame([], f"export string, {LINE_SCHEMA}")
@@ -81,18 +82,19 @@ def _upsert_job(spark: SparkSession, landing: str, work: str, export: str, typed
     return final.select(columns)
 
 
-def stream_receipts_ingest(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_receipts_ingest(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep the receipts table at the latest version of each receipt as
     receipt lines land, quarantining bad lines to `<work>/quarantine`."""
-    return _upsert_job(spark, landing, work, "receipts", N.typed_receipts, N.RECEIPT_COLUMNS)
+    return _upsert_job(spark, landing, work, "receipts", N.typed_receipts, N.RECEIPT_COLUMNS, files_per_trigger)
 
 
-def stream_users_upsert(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_users_upsert(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep the users table current as user lines land."""
-    return _upsert_job(spark, landing, work, "users", N.typed_users, N.USER_COLUMNS)
+    return _upsert_job(spark, landing, work, "users", N.typed_users, N.USER_COLUMNS, files_per_trigger)
 
 
-def stream_quarantine(spark: SparkSession, landing: Mapping[str, str], work: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, landing: Mapping[str, str], work: str,
+                      files_per_trigger: int = 1) -> DataFrame:
     """Quarantine bad lines of every export continuously.
 
     Each micro-batch appends its rejected lines to `<work>/quarantine` under
@@ -102,7 +104,7 @@ def stream_quarantine(spark: SparkSession, landing: Mapping[str, str], work: str
     shared watermark would run ahead of the slower exports and drop their
     lines as late.
     """
-    streams = [line_stream(spark, path, export) for export, path in landing.items()]
+    streams = [line_stream(spark, path, export, files_per_trigger) for export, path in landing.items()]
     lines = streams[0]
     for s in streams[1:]:
         lines = lines.unionByName(s)
@@ -135,7 +137,7 @@ def _considered(batch: DataFrame) -> DataFrame:
             .where(F.col("_id").isNotNull()))
 
 
-def stream_status_counts(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1) -> DataFrame:
     """Receipts per current status, moving a receipt when a newer version
     of it lands. The current status of every receipt is kept as a
     versioned table; each batch writes the counts it leaves behind."""
@@ -152,14 +154,15 @@ def stream_status_counts(spark: SparkSession, landing: str, work: str) -> DataFr
                   .agg(F.count(F.lit(1)).alias("receipts")))
         S.write_version(counts, counts_root, batch_id)
 
-    _run(line_stream(spark, landing, "receipts"), f"{work}/_checkpoint", batch_fn)
+    _run(line_stream(spark, landing, "receipts", files_per_trigger), f"{work}/_checkpoint", batch_fn)
     final = S.latest_version(spark, counts_root)
     if final is None:
         return spark.createDataFrame([], "rewardsReceiptStatus string, receipts bigint")
     return final
 
 
-def stream_daily_scans_watermark(spark: SparkSession, landing: str, work: str, delay_days: int = 7) -> DataFrame:
+def stream_daily_scans_watermark(spark: SparkSession, landing: str, work: str, delay_days: int = 7,
+                                 files_per_trigger: int = 1) -> DataFrame:
     """Receipts scanned per UTC day, with lines behind a `delay_days`
     event-time watermark counted as late instead of scanned.
 
@@ -202,7 +205,7 @@ def stream_daily_scans_watermark(spark: SparkSession, landing: str, work: str, d
                 closed = closed.where(end > old_wm)
             S.write_batch(closed, emitted_root, batch_id)
 
-    _run(line_stream(spark, landing, "receipts"), f"{work}/_checkpoint", batch_fn)
+    _run(line_stream(spark, landing, "receipts", files_per_trigger), f"{work}/_checkpoint", batch_fn)
     log = S.read_batches(spark, log_root)
     if log is None:
         return spark.createDataFrame([], "day date, receipts_scanned bigint, late_lines bigint")
@@ -215,7 +218,8 @@ def _daily_counts(log: DataFrame) -> DataFrame:
         F.count(F.when(F.col("late"), 1)).alias("late_lines"))
 
 
-def stream_late_receipt_alerts(spark: SparkSession, landing: str, work: str, late_days: int = 30) -> DataFrame:
+def stream_late_receipt_alerts(spark: SparkSession, landing: str, work: str, late_days: int = 30,
+                               files_per_trigger: int = 1) -> DataFrame:
     """One alert per receipt, the first time one of its versions lands more
     than `late_days` days after the receipt was created."""
     alerts_root = f"{work}/alerts"
@@ -237,7 +241,7 @@ def stream_late_receipt_alerts(spark: SparkSession, landing: str, work: str, lat
             first = first.join(earlier.select("receipt_id"), "receipt_id", "left_anti")
         S.write_batch(first, alerts_root, batch_id)
 
-    _run(line_stream(spark, landing, "receipts"), f"{work}/_checkpoint", batch_fn)
+    _run(line_stream(spark, landing, "receipts", files_per_trigger), f"{work}/_checkpoint", batch_fn)
     out = S.read_batches(spark, alerts_root)
     if out is None:
         return spark.createDataFrame([], "receipt_id string, file_name string, line_no bigint, "
@@ -245,7 +249,8 @@ def stream_late_receipt_alerts(spark: SparkSession, landing: str, work: str, lat
     return out
 
 
-def stream_orphan_receipts(spark: SparkSession, landing: str, work: str, users: DataFrame) -> DataFrame:
+def stream_orphan_receipts(spark: SparkSession, landing: str, work: str, users: DataFrame,
+                           files_per_trigger: int = 1) -> DataFrame:
     """Flag arriving receipts whose userId matches no user of the fixed
     `users` table; one alert per receipt, and a per-receipt summary."""
     log_root, alerts_root = f"{work}/orphan_lines", f"{work}/alerts"
@@ -263,7 +268,7 @@ def stream_orphan_receipts(spark: SparkSession, landing: str, work: str, users:
             new = new.join(earlier.select("receipt_id"), "receipt_id", "left_anti")
         S.write_batch(new.select("receipt_id", F.col("o.landed_at").alias("landed_at")), alerts_root, batch_id)
 
-    _run(line_stream(spark, landing, "receipts"), f"{work}/_checkpoint", batch_fn)
+    _run(line_stream(spark, landing, "receipts", files_per_trigger), f"{work}/_checkpoint", batch_fn)
     log = S.read_batches(spark, log_root)
     if log is None:
         return spark.createDataFrame([], "receipt_id string, userId string, first_landed_at timestamp, "
