@@ -646,3 +646,24 @@ def test_point_in_time_tables(spark, m):
     from ledgerline.operators import normalize as N
     assert got(spark, m, "receipts_as_of") == table("receipts", model.receipt_row, N.RECEIPT_COLUMNS)
     assert got(spark, m, "users_as_of") == table("users", model.user_row, N.USER_COLUMNS)
+
+
+def test_landing_lag_quantiles(spark, m):
+    lags = defaultdict(list)
+    for r in m.rdocs:
+        c = model.date(r["doc"], "createDate")
+        if c is None:
+            continue
+        landed = r["landed_at"]
+        micros = (landed - dt.datetime(1970, 1, 1, tzinfo=landed.tzinfo)) // dt.timedelta(microseconds=1)
+        lags[dt.date.fromisoformat(r["file_name"].split("/")[2])].append((micros - c * 1000) / 3.6e9)
+
+    def within(values, q, v):
+        values = sorted(values)
+        n = len(values)
+        return any(abs(i + 1 - q * n) <= 0.01 * n + 1 for i, x in enumerate(values) if abs(x - v) < 1e-5)
+    out = got(spark, m, "approx_landing_lag_quantiles")
+    assert {r[0] for r in out} == set(lags)
+    for day, n, p50, p90, p99 in out:
+        assert n == len(lags[day])
+        assert within(lags[day], 0.5, p50) and within(lags[day], 0.9, p90) and within(lags[day], 0.99, p99)
