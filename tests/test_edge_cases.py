@@ -160,3 +160,19 @@ def test_second_load_replaces_receipts_and_upserts_users(spark, t, scratch_dir):
     users = {r._id: r.active for r in second.tables["users"].collect()}
     assert users == {"u1": 1, "u2": 1, "u3": 1}
     assert second.tables["brands"].where(F.col("_id").isNotNull()).count() == 2
+
+
+def test_brand_components_follow_long_chains(spark):
+    # Made-up brands linked in one chain that alternates shared barcodes and
+    # shared brand codes, plus a separate pair and a loner.
+    rows = []
+    for i in range(12):
+        barcode = f"bc{i // 2}" if i % 2 == 0 else f"bc{(i - 1) // 2}"
+        code = f"code{(i + 1) // 2}"
+        rows.append((f"n{i:02d}", barcode, code))
+    rows += [("p1", "x", "y"), ("p2", "x", ""), ("solo", "z", "")]
+    brands = spark.createDataFrame(rows, "_id string, barcode string, brandCode string")
+    from ledgerline.operators.brands import brand_duplicate_components
+    got = {r.brand_id: (r.component_id, r.component_size) for r in brand_duplicate_components(brands).collect()}
+    chain = {f"n{i:02d}": ("n00", 12) for i in range(12)}
+    assert got == {**chain, "p1": ("p1", 2), "p2": ("p1", 2)}

@@ -35,3 +35,12 @@ def test_plan_stays_in_the_jvm(spark, small, name):
 def test_parse_runs_once_per_line(spark, small):
     text = plan_text(jobs.receipt_versions(spark, small))
     assert text.count("VariantExpressionEvalUtils.parseJson") == 1
+
+
+@pytest.mark.parametrize("name", ["user_receipt_summary", "state_spend_summary", "daily_receipt_volume",
+                                  "orphan_receipts"])
+def test_user_keyed_work_is_pre_aggregated(spark, small, name):
+    # One user id can hold a large share of receipts: each of these plans
+    # aggregates partially before its first shuffle on the user key.
+    text = plan_text(getattr(jobs, name)(spark, small))
+    assert "partial_" in text
