@@ -120,7 +120,8 @@ def _rejected(parsed: DataFrame) -> DataFrame:
             .select("export", "file_name", "line_no", "line", "reason"))
 
 
-def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | None) -> DataFrame:
+def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | None,
+                   previous: str | None = None) -> DataFrame:
     run = new_run_dir(out_root or default_output_root(spark))
     parsed = L.with_parse(ExportTables(spark, root).lines(name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -131,17 +132,24 @@ def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | No
         # wins and ids missing from later files stay. On one pass over all
         # files that is the last row per id in export order.
         table = N.keep_last(typed(parsed.where(F.col("reason").isNull()))).select(columns)
-        return overwrite_table(N.upsert(None, table), f"{run}/{name}")
+        existing = spark.read.parquet(previous) if previous else None
+        return overwrite_table(N.upsert(existing, table), f"{run}/{name}")
     finally:
         parsed.unpersist()
 
 
-def load_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _load_upserted(spark, root, "users", out_root)
+def load_users(spark: SparkSession, root: str, out_root: str | None = None,
+               previous: str | None = None) -> DataFrame:
+    """Quarantine the user lines that do not parse, upsert the users into
+    the table at `previous` (if any; it is read, never overwritten) and write
+    the result under a fresh run folder; return it."""
+    return _load_upserted(spark, root, "users", out_root, previous)
 
 
-def load_brands(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    return _load_upserted(spark, root, "brands", out_root)
+def load_brands(spark: SparkSession, root: str, out_root: str | None = None,
+                previous: str | None = None) -> DataFrame:
+    """As load_users, for brands."""
+    return _load_upserted(spark, root, "brands", out_root, previous)
 
 
 def load_receipt_items(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -113,3 +113,14 @@ def test_keep_last_follows_export_order_not_input_order(spark):
           .withColumn("landed_at", F.to_timestamp("landed_at")))
     got = sorted(((r._id, r.v) for r in N.keep_last(df.repartition(3)).collect()), key=lambda t: (t[0] or "", t[1]))
     assert got == [(None, "no id"), ("r1", "landed last")]
+
+
+def test_load_users_upserts_into_previous_table(spark, odd, scratch_dir):
+    first = loads.load_users(spark, odd, scratch_dir)
+    path = f"{scratch_dir}/previous-users"
+    # A made-up earlier user that no export mentions stays after the upsert.
+    extra = spark.createDataFrame([("zz-only-earlier", "WI", 1, None, "consumer", 1)], first.schema)
+    first.unionByName(extra).write.parquet(path)
+    again = loads.load_users(spark, odd, scratch_dir, previous=path)
+    assert again.count() == first.count() + 1
+    assert again.where("_id = 'zz-only-earlier'").count() == 1
