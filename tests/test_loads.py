@@ -122,5 +122,8 @@ def test_load_users_upserts_into_previous_table(spark, odd, scratch_dir):
     extra = spark.createDataFrame([("zz-only-earlier", "WI", 1, None, "consumer", 1)], first.schema)
     first.unionByName(extra).write.parquet(path)
     again = loads.load_users(spark, odd, scratch_dir, previous=path)
-    assert again.count() == first.count() + 1
+    # Rows without an id are kept from both sides, as an upsert keeps them.
+    null_ids = first.where("_id IS NULL").count()
+    assert again.count() == first.count() + 1 + null_ids
     assert again.where("_id = 'zz-only-earlier'").count() == 1
+    assert again.where("_id IS NOT NULL").count() == first.where("_id IS NOT NULL").count() + 1
