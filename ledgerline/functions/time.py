@@ -24,14 +24,6 @@ def utc_month(ms: Column) -> Column:
     return F.trunc(utc_day(ms), "month")
 
 
-def millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
-def timestamp_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def epoch_millis(day: str | dt.date | dt.datetime) -> int:
     """Epoch milliseconds of a UTC date or datetime (a date means midnight)."""
     if isinstance(day, str):

@@ -32,9 +32,6 @@ class LoadResult:
     tables: dict[str, DataFrame]
     reconciliation: DataFrame
 
-    def table_path(self, name: str) -> str:
-        return f"{self.run_dir}/{name}"
-
 
 def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str,
                  previous: LoadResult | str | None = None) -> LoadResult:

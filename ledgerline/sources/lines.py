@@ -31,10 +31,6 @@ EXPORT_ORDER = ("landed_at", "file_name", "line_no")
 LINE_KEY = ("file_name", "line_no")
 
 
-def export_order(desc: bool = False) -> list[Column]:
-    return [F.col(c).desc() if desc else F.col(c).asc() for c in EXPORT_ORDER]
-
-
 def read_lines(spark: SparkSession, root: str, export: str) -> DataFrame:
     """The landed lines of one export, with an `export` column."""
     df = spark.read.parquet(f"{root}/{LINE_TABLES[export]}.parquet")
