@@ -355,7 +355,7 @@ def receipt_rejection_model(spark: SparkSession, root: str, model_dir: str | Non
     examples = M.rejection_examples(M.receipt_features(_kept(spark, root, M.feature_fields)))
     model = M.fit_rejection_model(examples)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/receipt_rejection")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return M.score_rejections(model, examples)
 
 
@@ -367,5 +367,5 @@ def spend_anomaly_model(spark: SparkSession, root: str, model_dir: str | None =
     features = M.anomaly_features(_kept(spark, root, M.feature_fields))
     model = M.fit_anomaly_model(features)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/spend_anomaly")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return M.score_anomalies(model, features)

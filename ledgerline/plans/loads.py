@@ -19,7 +19,7 @@ from ledgerline.operators import items as I
 from ledgerline.operators import normalize as N
 from ledgerline.operators import quality as Q
 from ledgerline.plans.context import ExportTables
-from ledgerline.sinks.tables import default_output_root, new_run_dir, overwrite_table, write_report
+from ledgerline.sinks.tables import default_output_root, new_run_dir, write_table, write_report
 from ledgerline.sources import lines as L
 
 TABLE_NAMES = ("receipts", "receipt_items", "brands", "users")
@@ -48,12 +48,12 @@ def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
     parsed = {e: L.with_parse(lines[e]).persist(StorageLevel.MEMORY_AND_DISK) for e in L.EXPORTS}
     try:
         bad = [_rejected(parsed[e]) for e in L.EXPORTS]
-        quarantine = overwrite_table(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{run}/quarantine")
+        quarantine = write_table(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{run}/quarantine")
         kept = {e: parsed[e].where(F.col("reason").isNull()).drop("reason") for e in L.EXPORTS}
-        receipts = overwrite_table(
+        receipts = write_table(
             N.keep_last(N.typed_receipts(kept["receipts"])).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
         schema = I.collect_schema(I.infer_item_schema(kept["receipts"]))
-        items = overwrite_table(I.receipt_items_table(I.assign_item_ids(kept["receipts"]), schema),
+        items = write_table(I.receipt_items_table(I.assign_item_ids(kept["receipts"]), schema),
                                 f"{run}/receipt_items")
         incoming = {
             "brands": N.keep_last(N.typed_brands(kept["brands"])).select(N.BRAND_COLUMNS),
@@ -62,7 +62,7 @@ def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
         merged = {}
         for name, df in incoming.items():
             existing = spark.read.parquet(f"{prev_dir}/{name}") if prev_dir else None
-            merged[name] = overwrite_table(N.upsert(existing, df), f"{run}/{name}")
+            merged[name] = write_table(N.upsert(existing, df), f"{run}/{name}")
         # Attempted: kept lines, a row that landed twice counted once.
         attempted = {e: kept[e].select(*L.LINE_KEY).distinct().count() for e in L.EXPORTS}
     finally:
@@ -72,7 +72,7 @@ def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
     tables = {"receipts": receipts, "receipt_items": items, "brands": merged["brands"], "users": merged["users"]}
     recon = reconcile(tables, {"receipts": attempted["receipts"], "receipt_items": items.count(),
                                "brands": attempted["brands"], "users": attempted["users"]})
-    recon = overwrite_table(recon, f"{run}/reconciliation")
+    recon = write_table(recon, f"{run}/reconciliation")
     tables["quarantine"] = quarantine
     return LoadResult(run, tables, recon)
 
@@ -104,9 +104,9 @@ def load_receipts(spark: SparkSession, root: str, out_root: str | None = None) -
     run = new_run_dir(out_root or default_output_root(spark))
     parsed = L.with_parse(ExportTables(spark, root).lines("receipts")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overwrite_table(_rejected(parsed), f"{run}/quarantine")
+        write_table(_rejected(parsed), f"{run}/quarantine")
         kept = parsed.where(F.col("reason").isNull())
-        return overwrite_table(N.keep_last(N.typed_receipts(kept)).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
+        return write_table(N.keep_last(N.typed_receipts(kept)).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
     finally:
         parsed.unpersist()
 
@@ -122,7 +122,7 @@ def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | No
     run = new_run_dir(out_root or default_output_root(spark))
     parsed = L.with_parse(ExportTables(spark, root).lines(name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overwrite_table(_rejected(parsed), f"{run}/quarantine")
+        write_table(_rejected(parsed), f"{run}/quarantine")
         typed = N.typed_users if name == "users" else N.typed_brands
         columns = N.USER_COLUMNS if name == "users" else N.BRAND_COLUMNS
         # Export files are upserted in landing order: the last version per id
@@ -130,7 +130,7 @@ def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | No
         # files that is the last row per id in export order.
         table = N.keep_last(typed(parsed.where(F.col("reason").isNull()))).select(columns)
         existing = spark.read.parquet(previous) if previous else None
-        return overwrite_table(N.upsert(existing, table), f"{run}/{name}")
+        return write_table(N.upsert(existing, table), f"{run}/{name}")
     finally:
         parsed.unpersist()
 
@@ -156,7 +156,7 @@ def load_receipt_items(spark: SparkSession, root: str, out_root: str | None = No
     t = ExportTables(spark, root)
     docs = t.docs("receipts")
     schema = I.collect_schema(I.infer_item_schema(docs, texts=t.lines("receipts")))
-    return overwrite_table(I.receipt_items_table(I.assign_item_ids(docs), schema), f"{run}/receipt_items")
+    return write_table(I.receipt_items_table(I.assign_item_ids(docs), schema), f"{run}/receipt_items")
 
 
 def reload_latest_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

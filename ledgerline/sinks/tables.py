@@ -46,16 +46,18 @@ def new_run_dir(root: str) -> str:
     return f"{root.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as the full content of the table at `path`; return it read back."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new table at `path` (which must not exist yet) and
+    return it read back. Replacing a table means writing it to a new run
+    folder, so nothing already written is ever deleted."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_report(df: DataFrame, prefix: str, fmt: str = "parquet") -> DataFrame:
     """Write a report at `<prefix>_missing_values_report`; return it read back."""
     path = f"{prefix}_missing_values_report"
-    w = df.coalesce(1).write.mode("overwrite")
+    w = df.coalesce(1).write.mode("errorifexists")
     if fmt == "csv":
         w.option("header", True).csv(path)
         return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)

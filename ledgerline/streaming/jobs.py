@@ -149,7 +149,7 @@ def stream_status_counts(spark: SparkSession, landing: str, work: str, files_per
         merged = incoming if current is None else current.unionByName(incoming)
         latest = N.keep_last(merged)
         S.write_version(latest, current_root, batch_id)
-        counts = (batch.sparkSession.read.parquet(f"{current_root}/v={batch_id}")
+        counts = (S.latest_version(batch.sparkSession, current_root)
                   .groupBy(F.col("status").alias("rewardsReceiptStatus"))
                   .agg(F.count(F.lit(1)).alias("receipts")))
         S.write_version(counts, counts_root, batch_id)

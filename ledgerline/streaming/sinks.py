@@ -1,63 +1,80 @@
 """Durable, replay-safe outputs for micro-batch jobs.
 
-A micro-batch writes its output to a folder named by its batch id and
-overwrites it, so a batch replayed after a failure rewrites the same folder
-and nothing is counted twice. Tables that are replaced as batches arrive are
-kept as numbered versions (`v=<batch id>`): batch N reads the newest version
-before N and writes version N, and the previous version stays readable until
-the new one is complete.
+A micro-batch writes its output to a fresh attempt folder under its batch
+id and then records the attempt in a small commit log. A batch replayed
+after a failure writes a new attempt instead of touching the old one;
+readers take, per batch, the last committed attempt, so nothing is counted
+twice and no earlier output is deleted. Tables that are replaced as batches
+arrive are kept as numbered versions the same way: batch N reads the newest
+committed version before N and writes version N, and the previous version
+stays readable until the new one is committed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
 def _read(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(root)
+        return spark.read.option("recursiveFileLookup", "true").parquet(root)
     except AnalysisException:
         return None
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to `<root>/batch=<id>` (replay-safe)."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+def _commit(spark: SparkSession, root: str, number: int, attempt: str) -> None:
+    row = [(int(number), attempt, time.time_ns())]
+    (spark.createDataFrame(row, "number bigint, attempt string, committed_ns bigint")
+     .write.mode("errorifexists").parquet(f"{root}/_commits/{number}-{attempt}"))
 
 
-def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """All rows written by earlier batches (or by batches before `before`),
-    without the batch column; None when nothing was written yet."""
-    df = _read(spark, root)
-    if df is None:
-        return None
+def _committed(spark: SparkSession, root: str, before: int | None = None) -> list[tuple[int, str]]:
+    """(number, attempt) of the last committed attempt of each number; the
+    log holds one tiny row per attempt."""
+    log = _read(spark, f"{root}/_commits")
+    if log is None:
+        return []
     if before is not None:
-        df = df.where(F.col("batch") < before)
-    return df.drop("batch")
+        log = log.where(F.col("number") < before)
+    last = log.withColumn("_r", F.row_number().over(
+        Window.partitionBy("number").orderBy(F.col("committed_ns").desc()))).where("_r = 1")
+    return [(r["number"], r["attempt"]) for r in last.select("number", "attempt").collect()]
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed table version (older than `before` when given).
+def _write(df: DataFrame, root: str, number: int) -> None:
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/{number}/{attempt}")
+    _commit(df.sparkSession, root, number, attempt)
 
-    Versions are found through a one-row-per-version commit log, so no data
-    file is listed or read to find them.
-    """
-    commits = _read(spark, f"{root}/_commits")
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    newest = commits.agg(F.max("version")).first()[0]
-    if newest is None:
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new committed attempt of `batch_id`."""
+    _write(df, root, batch_id)
+
+
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the committed batches (those before `before` when given);
+    None when nothing was committed yet."""
+    picked = _committed(spark, root, before)
+    if not picked:
         return None
-    return spark.read.parquet(f"{root}/v={newest}")
+    return spark.read.parquet(*[f"{root}/{n}/{a}" for n, a in picked])
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write table version `batch_id`, then record it in the commit log."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    (spark.range(1).select(F.lit(batch_id).cast("bigint").alias("version"))
-     .write.mode("overwrite").parquet(f"{root}/_commits/c={batch_id}"))
+    """Write table version `batch_id` as a new committed attempt."""
+    _write(df, root, batch_id)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed table version (older than `before` when given)."""
+    picked = _committed(spark, root, before)
+    if not picked:
+        return None
+    n, a = max(picked)
+    return spark.read.parquet(f"{root}/{n}/{a}")
