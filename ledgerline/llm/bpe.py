@@ -25,7 +25,7 @@ _LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
 NOT_LATIN = re.compile("[^\t\n\r -~¡-ɏ]")
 # Words whose ids a Python worker keeps between batches.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 
 
 def cut_words(text: str) -> list[str]:
@@ -155,8 +155,8 @@ def encode(docs: DataFrame, definition: str | None = None, keep_ids: bool = Fals
     def coded(texts: pd.Series) -> pd.DataFrame:
         rows = []
         whole = texts.fillna("").tolist()
-        for at in range(0, len(whole), 500):
-            for n, joined, back in encode_batch(whole[at:at + 500], shared.value):
+        for at in range(0, len(whole), 100):
+            for n, joined, back in encode_batch(whole[at:at + 100], shared.value):
                 text = back.decode("utf-8", "replace").encode()
                 rows.append((n, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(text).hexdigest())
                             + (([int(i) for i in joined.split(",")] if n else [],) if keep_ids else ()))

@@ -74,7 +74,7 @@ class LetterModel:
         the letter model is the word. Units without a letter stay as they are.
         """
         if unit not in self.known:
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known.clear()
             self.known[unit] = self._decode(unit) if any(map(str.isalpha, unit)) else unit
         return self.known[unit]

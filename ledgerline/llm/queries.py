@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, personal_data, simhash, toxicity
+from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, sharding, simhash, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,20 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
                         F.sha2(written(known), 256).alias("base_sha256"),
                         written(F.concat(known, personal_data.of_kind(F.col("more")))).alias("spans"))
+
+
+def mixed_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of each document; every shard has the same mixture of sources."""
+    placed = sharding.shard(table(spark, root, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def quality_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones."""
+    return quality.score_documents(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding, among all others."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

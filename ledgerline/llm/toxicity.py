@@ -27,7 +27,7 @@ CAUTION = 1.3
 # Units of a text whose weights are added up.
 TELLING = 3
 # Units whose weight a Python worker keeps between texts.
-KEPT_UNITS = 400_000
+KEPT_UNITS = 100_000
 
 
 def features(word: str) -> list[str]:
