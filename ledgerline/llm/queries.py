@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, sharding, simhash, toxicity
+from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, sharding, simhash, toxicity, web_archive
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def quality_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding, among all others."""
     return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page as read back from web archives that were written from the table."""
+    return web_archive.archive(table(spark, root, "pages")).drop("payload")
