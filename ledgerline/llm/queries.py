@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, sharding, simhash, toxicity, web_archive
+from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, repeated_passages, sharding, simhash, toxicity, web_archive
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Each page as read back from web archives that were written from the table."""
     return web_archive.archive(table(spark, root, "pages")).drop("payload")
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share, exact or changed, with where each first occurs."""
+    return repeated_passages.repeated_passages(table(spark, root, "documents"))
