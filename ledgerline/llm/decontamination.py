@@ -114,7 +114,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: Column | None = Non
               .select("item_id", "item_fp", "b.*", masks.alias("mask"))
               .select("item_id", "item_fp", "block", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
     near = (windows.select("doc_id", "start", "window", "fp", numbered(F.col("fp")).alias("b"))
-            .select("doc_id", "start", "window", "fp", "b.*").join(listed, ["block", "value"])
+            .select("doc_id", "start", "window", "fp", "b.*").join(listed.hint("merge"), ["block", "value"])
             .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS)
             .select("doc_id", "start", "window", "item_id").distinct().join(prints.drop("fp"), "item_id"))
     return (near.select("doc_id", "item_id", "start", weighted_similarity(F.col("window"), F.col("item")).alias("similarity"))
