@@ -19,7 +19,8 @@ DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 # Bare non-finite number tokens that Python's json module accepts.
-_NON_FINITE = r"-?Infinity|NaN"
+# They count only where a value can stand: after a colon, comma or bracket, and before what ends a value.
+_NON_FINITE = r"(?<=[:,\[]\s{0,99})(?:-?Infinity|NaN)(?=\s*[,}\]])"
 
 # Storage classes of item values, as the items table declares them.
 TEXT, INTEGER, REAL = "TEXT", "INTEGER", "REAL"
@@ -50,14 +51,14 @@ def rewrite_non_finite(text: Column) -> Column:
     """Replace bare NaN / Infinity tokens outside strings by parseable JSON.
 
     Spark's JSON parser accepts only finite numbers. Infinity becomes 1e999,
-    which parses to an infinite double; NaN becomes the string "NaN", which
-    no typed read below accepts as a number. String literals are matched
+    which parses to an infinite double; NaN becomes an empty array, which
+    no typed read below accepts as a number or text. String literals are matched
     first and copied back unchanged, so text inside strings is never touched.
     """
     tagged = F.regexp_replace(text, f"({_JSON_STRING})|({_NON_FINITE})", "$1\u0001$2\u0001")
     fixed = F.regexp_replace(tagged, "\u0001-Infinity\u0001", "-1e999")
     fixed = F.regexp_replace(fixed, "\u0001Infinity\u0001", "1e999")
-    fixed = F.regexp_replace(fixed, "\u0001NaN\u0001", '"NaN"')
+    fixed = F.regexp_replace(fixed, "\u0001NaN\u0001", '[]')
     fixed = F.regexp_replace(fixed, "\u0001\u0001", "")
     needs = text.contains("NaN") | text.contains("Infinity")
     return F.when(needs, fixed).otherwise(text)

@@ -1,4 +1,4 @@
-"""Distributed running totals and size-checked broadcasts."""
+"""Distributed running totals."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables of at most this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str], weight: str, out: str,
                          partitions: int | None = None) -> DataFrame:
     """Add `out`: the sum of `weight` over all rows before this one in
@@ -32,14 +28,3 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str], weight: str,
     return (local.join(F.broadcast(starts), "_pid")
             .withColumn(out, (F.col("_pstart") + F.col("_before")).cast("bigint"))
             .drop("_pid", "_before", "_pstart"))
-
-
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast when it has at most `limit_rows` rows.
-
-    The count runs once, on a table that is already aggregated; larger
-    tables are left to a shuffle join.
-    """
-    if df.limit(limit_rows + 1).count() <= limit_rows:
-        return F.broadcast(df)
-    return df

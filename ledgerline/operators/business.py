@@ -191,3 +191,14 @@ def receipt_points_summary(receipts_with_points: DataFrame) -> DataFrame:
                  F.sum("pointsEarned").alias("total_points_earned"),
                  F.avg("purchasedItemCount").alias("average_item_count")))
 
+
+def user_status_mix(receipts: DataFrame) -> DataFrame:
+    """Per user id, exactly as given: receipts by final status and the share of
+    them that was rejected."""
+    status = F.col("rewardsReceiptStatus")
+    named = ("FINISHED", "REJECTED", "FLAGGED", "PENDING", "SUBMITTED")
+    counts = [F.count(F.when(status == n, 1)).alias(n.lower()) for n in named]
+    other = F.count(F.when(~F.coalesce(status.isin(*named), F.lit(False)), 1)).alias("other_status")
+    return (receipts.where(F.col("userId").isNotNull()).groupBy("userId")
+            .agg(F.count(F.lit(1)).alias("receipts"), *counts, other)
+            .withColumn("rejection_share", F.col("rejected") / F.col("receipts")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.functions.ordering import broadcast_if_small, exclusive_prefix_sum
+from ledgerline.functions.ordering import exclusive_prefix_sum
 from ledgerline.sources.lines import EXPORT_ORDER, export_date
 
 ITEM_LIST = "$.rewardsReceiptItemList"
@@ -90,7 +90,7 @@ def _first_key_positions(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     file_name, line_no and either `json` (the document text) or `line` (the
     raw landed line, whose braced slice is the document).
     """
-    wanted = broadcast_if_small(firsts.select("file_name", "line_no", "item_index").distinct())
+    wanted = firsts.select("file_name", "line_no", "item_index").distinct()
     text = F.col("json") if "json" in texts.columns else J.json_slice(F.col("line"))
     picked = (texts.join(wanted.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi")
               .select("file_name", "line_no", text.alias("text")).dropDuplicates(["file_name", "line_no"])

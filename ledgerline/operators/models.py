@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ HOLDOUT_SUFFIXES = ("0", "1", "2")
 REJECTION_FEATURES = [
     "log_total", "declared_items", "item_rows", "needs_review", "flagged_barcode", "flagged_price",
     "without_quantity", "without_barcode", "with_brand_code", "with_partner_sku", "has_purchase_date",
-    "purchase_gap_days", "price_gap", "log_mean_price", "user_receipts",
+    "purchase_gap_days", "price_gap", "log_mean_price",
     "needs_review_share", "flagged_share", "brand_code_share", "quantity_missing_share", "declared_gap",
 ]
 
@@ -79,16 +78,12 @@ def receipt_features(kept: DataFrame) -> DataFrame:
     def share(c):
         return F.when(n > 0, F.col(c) / n).otherwise(F.lit(0.0))
 
-    f = f.select("*", share("needs_review").alias("needs_review_share"),
+    return f.select("*", share("needs_review").alias("needs_review_share"),
                  share("flagged_barcode").alias("flagged_share"),
                  share("with_brand_code").alias("brand_code_share"),
                  share("without_quantity").alias("quantity_missing_share"),
                  F.when(F.col("declared_items") >= 0, F.col("declared_items") - n).otherwise(F.lit(0.0))
                  .alias("declared_gap"))
-    per_user = (f.where(F.col("userId").isNotNull()).groupBy("userId")
-                .agg(F.count(F.lit(1)).cast("double").alias("user_receipts")))
-    return (f.join(per_user, "userId", "left")
-            .withColumn("user_receipts", F.coalesce(F.col("user_receipts"), F.lit(0.0))))
 
 
 def rejection_examples(features: DataFrame) -> DataFrame:
@@ -118,39 +113,41 @@ def score_rejections(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return scored.select("receipt_id", vector_to_array("probability")[1].alias("rejection_probability"))
 
 
-ANOMALY_FEATURES = ["log_total", "item_rows", "log_mean_price", "price_gap_ratio", "declared_gap"]
+ANOMALY_FEATURES = ["total_spent", "item_rows", "mean_price", "price_gap_ratio", "declared_gap"]
 
 
 def anomaly_features(kept: DataFrame) -> DataFrame:
     f = receipt_features(kept)
     total = F.coalesce(F.col("totalSpent"), F.lit(0.0))
     return f.select(
-        "receipt_id", "rewardsReceiptStatus", "totalSpent", "item_rows", "log_total", "log_mean_price",
+        "receipt_id", "rewardsReceiptStatus", "totalSpent", "item_rows", total.alias("total_spent"),
+        F.expm1("log_mean_price").alias("mean_price"),
         (F.abs(F.col("price_gap")) / (F.abs(total) + 1.0)).alias("price_gap_ratio"),
         F.abs(F.col("declared_gap")).alias("declared_gap"))
 
 
-def fit_anomaly_model(features: DataFrame, k: int = 8, seed: int = 11) -> PipelineModel:
-    """Standardised features clustered with k-means: normal receipts lie
-    near a centre."""
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=ANOMALY_FEATURES, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(featuresCol="features", k=k, seed=seed, predictionCol="cluster"),
-    ])
-    return pipe.fit(features)
-
-
-def score_anomalies(model: PipelineModel, features: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """Distance of every receipt to its nearest centre; the top `1 - quantile`
-    share is flagged."""
-    centers = model.stages[-1].clusterCenters()
-    scored = model.transform(features).withColumn("_x", vector_to_array("features"))
-    dist2 = None
-    for ci, c in enumerate(centers):
-        d = sum((F.col("_x")[i] - float(v)) ** 2 for i, v in enumerate(c))
-        dist2 = F.when(F.col("cluster") == ci, d) if dist2 is None else dist2.when(F.col("cluster") == ci, d)
-    scored = scored.withColumn("anomaly_score", F.sqrt(dist2))
-    cut = scored.agg(F.percentile_approx("anomaly_score", quantile, 10_000)).scalar()
+def fit_anomaly_model(features: DataFrame) -> DataFrame:
+    """What is usual: the median and the spread of each feature, one row each.
+
+    The spread is the interquartile range. Where half of all receipts agree and
+    that is zero, the mean distance from zero stands in. A few extreme receipts
+    hardly move either, so they can't pass for normal.
+    """
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(c) for c in ANOMALY_FEATURES]
+    means = [F.avg(F.abs(F.col(c))).alias(f"{c}_mean") for c in ANOMALY_FEATURES]
+    rows = [F.struct(F.lit(c).alias("feature"), F.col(c)[1].alias("median"),
+                     F.when(F.col(c)[2] > F.col(c)[0], F.col(c)[2] - F.col(c)[0]).otherwise(F.col(f"{c}_mean")).alias("spread"))
+            for c in ANOMALY_FEATURES]
+    return features.agg(*quartiles, *means).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def score_anomalies(model: DataFrame, features: DataFrame, quantile: float = 0.99) -> DataFrame:
+    """How far each receipt lies from what is usual. Each feature counts by the
+    logarithm of its distance in spreads, so none drowns the others; the top
+    `1 - quantile` share is flagged."""
+    usual = {r["feature"]: r for r in model.collect()}
+    parts = [F.log1p(F.abs(F.col(c) - float(usual[c]["median"] or 0.0)) / float(usual[c]["spread"] or 1.0)) for c in ANOMALY_FEATURES]
+    scored = features.withColumn("anomaly_score", F.sqrt(sum((p * p for p in parts), F.lit(0.0))))
+    cut = scored.agg(F.percentile_approx("anomaly_score", quantile, 10_000)).first()[0]
     return scored.select("receipt_id", "rewardsReceiptStatus", "totalSpent", F.col("item_rows").cast("int"),
-                         "anomaly_score", (F.col("anomaly_score") > cut).alias("is_anomaly"))
+                         "anomaly_score", (F.col("anomaly_score") > F.lit(cut)).alias("is_anomaly"))

@@ -214,6 +214,19 @@ def item_barcode_match_rate(spark: SparkSession, root: str) -> DataFrame:
     return B.item_barcode_match_rate(_items_kept(t), t.brands)
 
 
+def brand_monthly_items(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return B.brand_monthly_items(_items_kept(t), t.brands)
+
+
+def receipt_item_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return B.receipt_item_price_outliers(_items_kept_once(spark, _t(spark, root)))
+
+
+def user_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return Bu.user_status_mix(_t(spark, root).receipts)
+
+
 # ---- quality ----------------------------------------------------------------
 
 def receipts_missing_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +365,9 @@ def receipt_rejection_model(spark: SparkSession, root: str, model_dir: str | Non
     model, and score open receipts and the holdout examples."""
     from ledgerline.operators import models as M
     from ledgerline.sinks.tables import default_output_root, new_run_dir
-    examples = M.rejection_examples(M.receipt_features(_kept(spark, root, M.feature_fields)))
+    ensure_checkpoint_dir(spark)
+    # Written once: fitting and scoring read these narrow rows, not the exports.
+    examples = M.rejection_examples(M.receipt_features(_kept(spark, root, M.feature_fields))).checkpoint()
     model = M.fit_rejection_model(examples)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/receipt_rejection")
     model.write().save(path)
@@ -360,12 +375,12 @@ def receipt_rejection_model(spark: SparkSession, root: str, model_dir: str | Non
 
 
 def spend_anomaly_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Fit a k-means model of normal receipts, save it, and score every
-    receipt by its distance to the nearest centre."""
+    """Learn what receipts are usually like, save it, and score every receipt
+    by its distance from that."""
     from ledgerline.operators import models as M
-    from ledgerline.sinks.tables import default_output_root, new_run_dir
-    features = M.anomaly_features(_kept(spark, root, M.feature_fields))
+    from ledgerline.sinks.tables import default_output_root, new_run_dir, write_table
+    ensure_checkpoint_dir(spark)
+    features = M.anomaly_features(_kept(spark, root, M.feature_fields)).checkpoint()
     model = M.fit_anomaly_model(features)
     path = model_dir or new_run_dir(default_output_root(spark) + "/models/spend_anomaly")
-    model.write().save(path)
-    return M.score_anomalies(model, features)
+    return M.score_anomalies(write_table(model, path), features)

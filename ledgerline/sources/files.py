@@ -14,7 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.ordering import broadcast_if_small
 from ledgerline.sources.lines import parse_export_lines
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
@@ -44,7 +43,7 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
                    F.monotonically_increasing_id().alias("_pos")))
     rel = F.regexp_replace(F.regexp_replace(F.col("path"), _SCHEME, ""), "^" + re.escape(_bare_path(root)) + "/", "")
     lines = raw.withColumn("file_name", rel)
-    starts = broadcast_if_small(lines.groupBy("file_name").agg(F.min("_pos").alias("_start")))
+    starts = lines.groupBy("file_name").agg(F.min("_pos").alias("_start"))
     return (lines.join(starts, "file_name")
             .select(F.regexp_extract("file_name", r"(?:^|/)exports/([^/]+)/", 1).alias("export"),
                     "file_name", (F.col("_pos") - F.col("_start") + 1).alias("line_no"),

@@ -37,22 +37,6 @@ def read_lines(spark: SparkSession, root: str, export: str) -> DataFrame:
     return df.select(F.lit(export).alias("export"), "file_name", "line_no", "landed_at", "line")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines hash-partitioned by (file_name, line_no) over all cores when the
-    scan yields fewer partitions than cores.
-
-    Parsing is the CPU-heavy step; a small table stored in few row groups
-    would otherwise be parsed by a few tasks. The hash partitioning also
-    serves the later removal of landed-twice copies, which is keyed the
-    same way and so needs no further shuffle. Large inputs already scan as
-    many partitions and are left as they are.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, *LINE_KEY)
-    return lines
-
-
 def read_all_lines(spark: SparkSession, root: str, exports: Iterable[str] = EXPORTS) -> DataFrame:
     """The landed lines of several exports, stacked."""
     frames = [read_lines(spark, root, e) for e in exports]

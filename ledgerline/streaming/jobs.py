@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.functions.ordering import broadcast_if_small
 from ledgerline.functions.time import MS_PER_DAY, utc_day
 from ledgerline.operators import normalize as N
 from ledgerline.sources import lines as L
@@ -255,7 +254,6 @@ def stream_orphan_receipts(spark: SparkSession, landing: str, work: str, users:
     `users` table; one alert per receipt, and a per-receipt summary."""
     log_root, alerts_root = f"{work}/orphan_lines", f"{work}/alerts"
     ids = users.where(F.col("_id").isNotNull()).select(F.col("_id").alias("userId")).distinct()
-    ids = broadcast_if_small(ids)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

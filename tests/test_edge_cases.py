@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import json as J
 from ledgerline.functions.json import INTEGER, REAL, TEXT
 from ledgerline.operators import business as Bu
 from ledgerline.operators import items as I
@@ -176,3 +177,14 @@ def test_brand_components_follow_long_chains(spark):
     got = {r.brand_id: (r.component_id, r.component_size) for r in brand_duplicate_components(brands).collect()}
     chain = {f"n{i:02d}": ("n00", 12) for i in range(12)}
     assert got == {**chain, "p1": ("p1", 2), "p2": ("p1", 2)}
+
+
+def test_non_finite_tokens_count_only_as_values(spark):
+    # Lines made up for the test.
+    lines = {'{"a":12Infinity}': False, '{"a":Infinity5}': False, '{NaN:1}': False,
+             '{"a":NaN,"b":[-Infinity, NaN ]}': True, '{"a":"NaN, Infinity"}': True}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    doc = J.parse_single_object(F.col("line"))
+    assert {r[0]: r[1] for r in df.select("line", doc.isNotNull()).collect()} == lines
+    text = spark.createDataFrame([('{"userId":NaN}',)], "line string").select(J.get_string(doc, "$.userId")).first()[0]
+    assert text is None

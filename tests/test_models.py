@@ -45,3 +45,16 @@ def test_spend_anomaly_scores_every_kept_receipt(spark, small, scratch_dir):
     flagged = scores.where("is_anomaly").count()
     assert 0 < flagged <= 0.05 * scores.count() + 1
     assert scores.where(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
+
+
+def test_extreme_receipts_rank_first(spark):
+    # Made-up feature rows: ordinary receipts, and one extreme in each way.
+    usual = [(f"r{i}", "FINISHED", 10.0 + i % 30, 2.0 + i % 4, 10.0 + i % 30, 3.0 + i % 5, 0.1 * (i % 3), float(i % 9 == 0))
+             for i in range(600)]
+    odd = [("total", "FINISHED", 1e6, 3.0, 1e6, 4.0, 0.1, 0.0), ("gap", "FINISHED", 20.0, 3.0, 20.0, 4.0, 900.0, 0.0),
+           ("items", "FINISHED", 20.0, 5000.0, 20.0, 4.0, 0.1, 0.0), ("declared", "FINISHED", 20.0, 3.0, 20.0, 4.0, 0.1, 5000.0)]
+    features = spark.createDataFrame(usual + odd, "receipt_id string, rewardsReceiptStatus string, totalSpent double, "
+                                     "item_rows double, total_spent double, mean_price double, price_gap_ratio double, declared_gap double")
+    scores = M.score_anomalies(M.fit_anomaly_model(features), features)
+    top = scores.orderBy(F.desc("anomaly_score")).limit(4).collect()
+    assert {r.receipt_id for r in top} == {"total", "gap", "items", "declared"} and all(r.is_anomaly for r in top)

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import math
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -667,3 +668,48 @@ def test_landing_lag_quantiles(spark, m):
     for day, n, p50, p90, p99 in out:
         assert n == len(lags[day])
         assert within(lags[day], 0.5, p50) and within(lags[day], 0.9, p90) and within(lags[day], 0.99, p99)
+
+
+def test_user_status_mix(spark, m):
+    names = ["FINISHED", "REJECTED", "FLAGGED", "PENDING", "SUBMITTED"]
+    by_user = defaultdict(Counter)
+    for r in m.R:
+        if r["userId"] is not None:
+            s = r["rewardsReceiptStatus"]
+            by_user[r["userId"]][s if s in names else "other"] += 1
+    want = [(u, c.total(), *[c[n] for n in names], c["other"], c["REJECTED"] / c.total()) for u, c in by_user.items()]
+    assert got(spark, m, "user_status_mix") == norm(want)
+
+
+def _barcode(item):
+    b = item.get("barcode")
+    return str(b) if isinstance(b, int) and not isinstance(b, bool) else b if isinstance(b, str) else None
+
+
+def test_monthly_items_and_price_outliers(spark, m):
+    rmap = {r["_id"]: r for r in m.R if r["_id"] is not None}
+    sold, rows = defaultdict(list), defaultdict(list)
+    for b in m.B:
+        if b["_id"] is not None and b["barcode"]:
+            sold[b["barcode"]].append((b["_id"], b["name"]))
+    for rid, line in m.kept.items():
+        for _, it in model.item_objects(line["doc"]):
+            if rmap[rid]["createDate"] is not None:
+                for b in sold.get(_barcode(it), ()):
+                    rows[(*b, month(rmap[rid]["createDate"]))].append(rid)
+    assert got(spark, m, "brand_monthly_items") == norm((*k, len(v), len(set(v))) for k, v in rows.items())
+
+    no_id = {(r["file_name"], r["line_no"]): r for r in m.rdocs if model.oid(r["doc"]) is None}
+    prices = defaultdict(list)
+    for line in [*m.kept.values(), *no_id.values()]:
+        for i, it in model.item_objects(line["doc"]):
+            p = model.number(it.get("linePrice"))
+            if _barcode(it) and p is not None:
+                prices[_barcode(it)].append((line["file_name"], line["line_no"], i, model.oid(line["doc"]), p))
+    want = []
+    for b, found in prices.items():
+        mid = statistics.median(p for *_, p in found)
+        if len(found) >= 10:
+            want += [(*where, b, p, mid, "high" if p > 2 * mid else "low") for *where, p in found
+                     if p > 2 * mid + 1e-5 or p < mid / 10 - 1e-5]
+    assert got(spark, m, "receipt_item_price_outliers") == norm(want)
