@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -159,7 +160,7 @@ def encode(docs: DataFrame, definition: str | None = None, keep_ids: bool = Fals
             for n, joined, back in encode_batch(whole[at:at + 100], shared.value):
                 text = back.decode("utf-8", "replace").encode()
                 rows.append((n, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(text).hexdigest())
-                            + (([int(i) for i in joined.split(",")] if n else [],) if keep_ids else ()))
+                            + ((np.fromstring(joined, np.int32, sep=",") if n else np.empty(0, np.int32),) if keep_ids else ()))
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids)
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
