@@ -25,7 +25,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
 NOT_LATIN = re.compile("[^\t\n\r -~¡-ɏ]")
-# Words whose ids a Python worker keeps between batches.
+# Words after which a Python worker starts a new memory of ids; it keeps the one before, so frequent words stay known.
 KEPT_WORDS = 100_000
 
 
@@ -103,13 +103,13 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> tuple[Vocabulary, dict]:
-    return Vocabulary(definition), {}
+def _loaded(definition: str) -> tuple[Vocabulary, list[dict]]:
+    return Vocabulary(definition), [{}, {}]
 
 
 def encode_batch(texts: list[str], definition: str) -> Iterator[tuple[int, str, bytes]]:
     """For each text: number of ids, the ids joined by commas, the decoded bytes."""
-    vocabulary, known = _loaded(definition)
+    vocabulary, memory = _loaded(definition)
     cut = vocabulary.cut
     split = []
     for text in texts:
@@ -120,9 +120,15 @@ def encode_batch(texts: list[str], definition: str) -> Iterator[tuple[int, str,
             split.append(words)
         else:
             split.append(cut_words(text))
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    new = [w for w in set().union(*split) if w not in known]
+    if len(memory[0]) > KEPT_WORDS:
+        memory[:] = {}, memory[0]
+    known, older = memory
+    new = []
+    for word in set().union(*split).difference(known):
+        if word in older:
+            known[word] = older[word]
+        else:
+            new.append(word)
     plain = [w for w in new if isinstance(w, str)]
     found = dict(zip(plain, vocabulary.encode_words(plain))) | {w: [vocabulary.special[w[0]]] for w in new if isinstance(w, tuple)}
     known |= {w: (len(ids), ",".join(map(str, ids)), vocabulary.decode(ids)) for w, ids in found.items()}
