@@ -7,24 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str], weight: str, out: str,
-                         partitions: int | None = None) -> DataFrame:
+
+def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str], weight: str, out: str) -> DataFrame:
     """Add `out`: the sum of `weight` over all rows before this one in
-    `order_cols` order (which must be unique per row).
+    `order_cols` order (which must be unique per row and never null).
 
-    The rows are range-partitioned on the order, each partition takes its
-    running total locally, and only one total per partition (a number bounded
-    by the partition count, not by the data) is combined across partitions and
-    broadcast back. No task ever holds more than one range partition.
+    Each value of the first order column takes its running total by itself;
+    only one total per value is combined across them. The split depends on the
+    data alone, so a task or plan that runs again gives the same sums. No task
+    holds more rows than share a value of the first column.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
-    totals = local.groupBy("_pid").agg(F.sum(weight).alias("_total"))
-    part_w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_pid", F.coalesce(F.sum("_total").over(part_w), F.lit(0)).alias("_pstart"))
-    return (local.join(F.broadcast(starts), "_pid")
-            .withColumn(out, (F.col("_pstart") + F.col("_before")).cast("bigint"))
-            .drop("_pid", "_before", "_pstart"))
+    group, rest = order_cols[0], order_cols[1:]
+    within = Window.partitionBy(group).orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(group).agg(F.sum(weight).alias("_total"))
+              .select(group, F.coalesce(F.sum("_total").over(across), F.lit(0)).alias("_first")))
+    return (df.withColumn("_before", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+            .join(starts, group)
+            .withColumn(out, (F.col("_first") + F.col("_before")).cast("bigint"))
+            .drop("_before", "_first"))

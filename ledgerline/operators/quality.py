@@ -157,7 +157,7 @@ def missing_values_report(df: DataFrame, table_name: str | None = None) -> DataF
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = F.col("`" + f.name.replace("`", "``") + "`")
         miss = c.isNull()
         if isinstance(f.dataType, (DoubleType, FloatType)):
             miss = miss | F.isnan(c)

@@ -64,14 +64,16 @@ def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
             existing = spark.read.parquet(f"{prev_dir}/{name}") if prev_dir else None
             merged[name] = write_table(N.upsert(existing, df), f"{run}/{name}")
         # Attempted: kept lines, a row that landed twice counted once.
-        attempted = {e: kept[e].select(*L.LINE_KEY).distinct().count() for e in L.EXPORTS}
+        attempted = {e: kept[e].select(*L.LINE_KEY).distinct().count() for e in ("brands", "users")}
+        attempted["receipts"], attempted["receipt_items"] = (
+            kept["receipts"].select(*L.LINE_KEY, I.item_count(F.col("doc")).alias("n")).distinct()
+            .agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first())
     finally:
         for df in parsed.values():
             df.unpersist()
 
     tables = {"receipts": receipts, "receipt_items": items, "brands": merged["brands"], "users": merged["users"]}
-    recon = reconcile(tables, {"receipts": attempted["receipts"], "receipt_items": items.count(),
-                               "brands": attempted["brands"], "users": attempted["users"]})
+    recon = reconcile(tables, attempted)
     recon = write_table(recon, f"{run}/reconciliation")
     tables["quarantine"] = quarantine
     return LoadResult(run, tables, recon)

@@ -9,8 +9,11 @@ the file. A missing root or a corrupt file fails the read.
 
 from __future__ import annotations
 
+import gzip
 import re
+import zlib
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,10 @@ def _bare_path(path: str) -> str:
     return re.sub(_SCHEME, "", path).rstrip("/")
 
 
-def _raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    # Lines end at '\n' only: a stray carriage return stays inside its line.
-    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json.gz")
-            .option("lineSep", "\n").text(root)
-            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path")))
+def _full_path(spark: SparkSession, root: str) -> str:
+    """`root` as Spark's file listing writes it; a relative path starts at the working folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
 
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
                    F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("_pos")))
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), _SCHEME, ""), "^" + re.escape(_bare_path(root)) + "/", "")
+    rel = F.regexp_replace(F.regexp_replace(F.col("path"), _SCHEME, ""), "^" + re.escape(_bare_path(_full_path(spark, root))) + "/", "")
     lines = raw.withColumn("file_name", rel)
     starts = lines.groupBy("file_name").agg(F.min("_pos").alias("_start"))
     return (lines.join(starts, "file_name")
@@ -50,39 +52,33 @@ def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
                     "landed_at", "line"))
 
 
-def verify_export_files(spark: SparkSession, root: str, lines: DataFrame) -> None:
-    """Fail when a gzip file under `root` was not read whole.
+def verify_export_files(spark: SparkSession, root: str) -> None:
+    """Fail when a gzip file under `root` is cut short or damaged.
 
-    Hadoop's gzip reader can end a truncated file early without an error.
-    Each file's trailer records its uncompressed size; it must match the
-    bytes read (line bytes plus the newlines between them, and possibly one
-    at the end). Files are listed without reading their content, and each
-    task reads only the 8-byte trailers of its files.
+    Hadoop's gzip reader can end a truncated file early without an error, so
+    each file is unpacked once more, piece by piece, which checks the length
+    and checksum of every gzip member in it.
     """
-    def trailer_sizes(batches):
-        # ISIZE (uncompressed size mod 2^32): the last 4 bytes of each file.
-        import pandas as pd
-        from pyarrow import fs
-
+    # Inside this function, so that it travels with the tasks.
+    def is_whole(path: str) -> bool:
+        filesystem, inner = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+        if not filesystem.get_file_info(inner).size:
+            return False
+        with filesystem.open_input_stream(inner, compression=None) as packed, gzip.GzipFile(fileobj=packed) as unpacked:
+            try:
+                while unpacked.read(1 << 20):
+                    pass
+            except (EOFError, gzip.BadGzipFile, zlib.error):
+                return False
+        return True
+
+    def damaged(batches):
         for pdf in batches:
-            sizes = []
-            for path in pdf["path"]:
-                filesystem, inner = fs.FileSystem.from_uri(path)
-                with filesystem.open_input_file(inner) as f:
-                    n = f.size()
-                    tail = f.read_at(4, n - 4) if n >= 18 else b""
-                sizes.append(int.from_bytes(tail, "little") if len(tail) == 4 else -1)
-            yield pd.DataFrame({"path": pdf["path"], "isize": sizes})
+            yield pdf[[not is_whole(path) for path in pdf["path"]]]
 
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.json.gz").load(root).select("path"))
-    trailers = listed.mapInPandas(trailer_sizes, "path string, isize bigint")
-    read = lines.groupBy("path").agg(
-        (F.sum(F.octet_length("line")) + F.count(F.lit(1)) - 1).alias("bytes"))
-    mod = F.lit(1 << 32)
-    b = F.coalesce(F.col("bytes"), F.lit(0))
-    ok = (F.col("isize") == F.pmod(b, mod)) | (F.col("isize") == F.pmod(b + 1, mod))
-    bad = trailers.join(read, "path", "left").where(~ok).select("path").limit(5).collect()
+    bad = listed.mapInPandas(damaged, "path string").limit(5).collect()
     if bad:
         raise OSError(f"corrupt or truncated gzip export files: {[r['path'] for r in bad]}")
 
@@ -94,5 +90,5 @@ def read_export_files(spark: SparkSession, root: str, verify: bool = True) -> Da
     returned."""
     lines = read_export_lines(spark, root)
     if verify:
-        verify_export_files(spark, root, _raw_lines(spark, root))
+        verify_export_files(spark, root)
     return parse_export_lines(lines)

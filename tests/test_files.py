@@ -48,3 +48,16 @@ def test_corrupt_gzip_is_an_error(spark, scratch_dir):
         f.write(whole[: len(whole) // 2])
     with pytest.raises(Exception):
         read_export_files(spark, scratch_dir).collect()
+
+
+def test_gzip_file_of_several_members_is_whole(spark, scratch_dir):
+    path = f"{scratch_dir}/in/exports/users/2021-01-04/users-p000-00.json.gz"
+    os.makedirs(os.path.dirname(path))
+    # Made-up lines, packed in two parts that were joined afterwards.
+    with open(path, "wb") as f:
+        f.write(gzip.compress(b'{"a":1}\n') + gzip.compress(b'{"a":2}\n'))
+    want = [("exports/users/2021-01-04/users-p000-00.json.gz", 1, '{"a":1}'),
+            ("exports/users/2021-01-04/users-p000-00.json.gz", 2, '{"a":2}')]
+    found = lambda root: sorted((r.file_name, r.line_no, r.json) for r in read_export_files(spark, root).collect())
+    assert found(f"{scratch_dir}/in") == want
+    assert found(os.path.relpath(f"{scratch_dir}/in")) == want

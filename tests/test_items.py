@@ -107,3 +107,16 @@ def test_infer_item_schema_job_reads_key_order_from_lines(spark, which, request)
     root = request.getfixturevalue(which)
     got = sorted((r.position, r.field, r.type) for r in jobs.infer_item_schema(spark, root).collect())
     assert got == model_schema(root)
+
+
+def test_item_ids_do_not_depend_on_reused_shuffles(spark, odd):
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ids = sorted(r.item_id for r in I.assign_item_ids(receipt_docs(spark, odd)).select("item_id").collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert ids == list(range(1, len(ids) + 1))
