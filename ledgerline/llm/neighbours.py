@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import heapq
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +20,12 @@ TREES = 8
 # At most so many vectors shape the trees: the first by a hash of the vector. Every vector is indexed.
 SAMPLE_ROWS = 20_000
 LEAF_SAMPLE = 40
-# Leaves that a query looks into, over all trees together.
-SEARCHED_LEAVES = 120
-# Vectors of a leaf that one task compares at once; a larger leaf is cut into parts.
+# Share of all leaves that a query looks into, over all trees together, and the fewest. Recall
+# follows the share: a fixed number finds less and less as the table grows.
+SEARCHED_SHARE, LEAST_SEARCHED = 3 / 16, 120
+# The leaves of a tree lie on so many shelves. A query goes once to each shelf, not to each leaf.
+SHELVES = 8
+# Vectors of a shelf that one task compares at once; a larger shelf is cut into parts.
 PART_ROWS = 20_000
 
 
@@ -89,7 +94,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, leaves: int = SEARCHED_LEAVES) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, share: float = SEARCHED_SHARE) -> DataFrame:
     """query_id, rank, vec_id and score: for each vector that `queries` picks,
     the `k` others with the largest inner product among those found.
 
@@ -110,8 +115,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, leaves: int =
     rng = np.random.default_rng(0)
     trees = [Tree.grow(sample, rng) for _ in range(TREES)] if len(sample) else []
     shared = rows.sparkSession.sparkContext.broadcast(trees)
-    total, fewest = rows.count(), max(1, min((t.leaves for t in trees), default=1))
-    parts = -(-total // (fewest * PART_ROWS)) or 1
+    leaves = max(LEAST_SEARCHED, math.ceil(share * sum(t.leaves for t in trees)))
+    parts = -(-rows.count() // (SHELVES * PART_ROWS)) or 1
 
     def place(is_query: bool):
         def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,39 +125,54 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEAREST, leaves: int =
                     continue
                 matrix = np.stack(frame["v"].to_numpy())
                 if is_query:
-                    spots = [(n, i, leaf) for n, v in enumerate(matrix) for i, leaf in search(shared.value, v, leaves)]
-                    spots = [(n, i, leaf, part) for n, i, leaf in spots for part in range(parts)]
-                    n, tree, leaf, part = map(np.array, zip(*spots))
+                    spots = []
+                    for n, v in enumerate(matrix):
+                        sought = defaultdict(list)
+                        for tree, leaf in search(shared.value, v, leaves):
+                            sought[tree * SHELVES + leaf % SHELVES].append(leaf)
+                        spots += [(n, shelf * parts + part, found) for shelf, found in sought.items() for part in range(parts)]
+                    n, shelf, found = map(list, zip(*spots))
                 else:
                     n = np.tile(np.arange(len(matrix)), len(shared.value))
                     tree = np.repeat(np.arange(len(shared.value)), len(matrix))
                     leaf = np.concatenate([t.leaf_of(matrix) for t in shared.value])
-                    part = frame["vec_id"].to_numpy()[n] % parts
-                yield pd.DataFrame({"leaf": (tree * 2**32 + leaf) * parts + part, "query": is_query,
+                    shelf = (tree * SHELVES + leaf % SHELVES) * parts + frame["vec_id"].to_numpy()[n] % parts
+                    found = list(leaf[:, None])
+                yield pd.DataFrame({"shelf": shelf, "query": is_query, "leaves": found,
                                     "vec_id": frame["vec_id"].to_numpy()[n], "v": frame["v"].to_numpy()[n]})
         return placed
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, "leaf"):
-            asks, ids, v = frame["query"].to_numpy(), frame["vec_id"].to_numpy(), frame["v"].to_numpy()
-            for start, end in group_bounds(frame["leaf"].to_numpy()):
+        for frame in whole_groups(frames, "shelf"):
+            asks, ids, v, leaves_of = (frame[c].to_numpy() for c in ("query", "vec_id", "v", "leaves"))
+            for start, end in group_bounds(frame["shelf"].to_numpy()):
                 q = np.flatnonzero(asks[start:end]) + start
                 c = np.flatnonzero(~asks[start:end]) + start
                 if not len(q) or not len(c):
                     continue
-                c = c[np.argsort(ids[c], kind="stable")]
+                leaf = np.concatenate(leaves_of[c])
+                order = np.lexsort((ids[c], leaf))
+                c, leaf = c[order], leaf[order]
+                members = {leaf[a]: np.arange(a, b) for a, b in group_bounds(leaf)}
                 found, matrix = [], np.stack(v[c])
                 for one in q:
-                    score = matrix @ v[one]
-                    score[ids[c] == ids[one]] = -np.inf
-                    best = np.argsort(-score, kind="stable")[:k]
-                    best = best[score[best] > -np.inf]
-                    found.append(pd.DataFrame({"query_id": ids[one], "vec_id": ids[c][best], "score": score[best]}))
-                yield pd.concat(found)
-
-    schema = "leaf long, query boolean, vec_id long, v array<double>"
+                    near = [members[x] for x in leaves_of[one] if x in members]
+                    if not near:
+                        continue
+                    near = np.concatenate(near)
+                    near = near[ids[c[near]] != ids[one]]
+                    score = matrix[near] @ v[one]
+                    if len(near) > k:  # all that tie with the last one stay until they are sorted
+                        top = score >= np.partition(score, -k)[-k]
+                        near, score = near[top], score[top]
+                    best = np.lexsort((ids[c[near]], -score))[:k]
+                    found.append((np.full(len(best), ids[one]), ids[c[near[best]]], score[best]))
+                if found:
+                    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    schema = "shelf long, query boolean, leaves array<int>, vec_id long, v array<double>"
     spots = rows.where(queries).mapInPandas(place(True), schema).unionByName(compared.mapInPandas(place(False), schema))
-    near = (spots.repartition("leaf").sortWithinPartitions("leaf").mapInPandas(compare, "query_id long, vec_id long, score double")
+    near = (spots.repartition("shelf").sortWithinPartitions("shelf").mapInPandas(compare, "query_id long, vec_id long, score double")
             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

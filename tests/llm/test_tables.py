@@ -4,6 +4,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def test_neighbours_match_brute_force(spark):
     assert found["query_id"].nunique() == 150 and hits >= 0.9 * 150 * 20
 
 
+def test_recall_holds_in_a_larger_table(spark):
+    vectors = np.random.default_rng(4).standard_normal((20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 200 == 0).toPandas()
+    score = vectors[::200] @ vectors.T
+    score[np.arange(100), np.arange(0, 20_000, 200)] = -np.inf
+    best = {(200 * q, v) for q, row in enumerate(np.argsort(-score)[:, :20]) for v in row}
+    assert len(found) == 2000 and len(best & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * 2000
+
+
 def test_pages_come_back_from_the_archive(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 7)
     long = "é" * 800
