@@ -20,9 +20,11 @@ SIGN_COST, REPEAT_COST, FILLER_COST, DIGIT_COST = -1.0, -0.5, -1.0, -6.0
 
 SYMBOLS = 28  # 0: between words, 1 to 26: a to z, 27: any other letter
 _CODES = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 * c.isalpha() for c in map(chr, range(0x250))], np.int32)
-# Letters that stand alone, three or more in a row: a word written with spaces.
+# Letters that stand alone, three or more in a row: a word written with spaces. Signs can stand for some of them.
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]\s){2,}[^\W_](?!\S)")
-TRIPLED = re.compile(r"([^\W\d_])\1\1")
+_SPACED_SIGNS = re.compile(r"(?<!\S)(?:{0}\s+){{2,}}{0}(?!\S)".format(rf"(?:[^\W_]|[{re.escape(''.join(STANDS_FOR))}])"))
+_WIDE_GAP = re.compile(r"\s{2,}")
+DOUBLED = re.compile(r"([^\W\d_])\1")
 EDGES = ".,;:!?\"'()[]{}<>|*&%#$~-_=+/\\"
 
 
@@ -110,12 +112,19 @@ class LetterModel:
         without signs at its edges, and if it is disguised, the restored one."""
         word = unit if unit.isalpha() else unit.strip(EDGES)
         if word.isalpha():
-            return {word, self.restore(word)} if TRIPLED.search(word) else {word}
+            return {word, self.restore(word)} if DOUBLED.search(word) else {word}
         # A sign at the edge may be part of the disguise.
         return {self.restore(unit), self.restore(word)} if word else set()
 
 
 def units(text: str | None) -> set[str]:
-    """The distinct units of a text in lower case, letters set apart joined to one."""
+    """The distinct units of a text in lower case, letters set apart joined to one.
+
+    A wide gap can part two letters or two words, and a sign can be a letter or
+    stand beside the word, so a run is joined in each of these ways.
+    """
     low = (text or "").lower()
-    return set(low.split()) | {"".join(run.split()) for run in SPACED.findall(low)}
+    found = set(low.split())
+    for run in _SPACED_SIGNS.findall(low):
+        found.update("".join(part.split()) for part in (run, *_WIDE_GAP.split(run), *SPACED.findall(run)))
+    return found
