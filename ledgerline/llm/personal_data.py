@@ -28,7 +28,8 @@ CANDIDATES = {r"[0-9(+](?<!\S[0-9(+])[0-9().\x20-]*[0-9](?!\S)": "[0-9]",
 CANDIDATE_DIGITS = 7
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 
-# A context is trusted from this share of known identifiers, and this many different ones.
+# A context is trusted from this share of known identifiers, and this many different ones. Those that
+# a trusted context introduced in an earlier round are known too.
 LEAST_TRUST, LEAST_KNOWN = 0.8, 5
 # Contexts under this share don't pass trust on to what they hold.
 LEAST_PASSED = 0.5
@@ -91,7 +92,7 @@ def trusted_contexts(rows: DataFrame) -> DataFrame:
     in the different values that follow it; each unknown value is trusted as its
     contexts are, taken together. A few rounds of this let a context that mostly
     introduces known identifiers vouch for the others there, which in turn speak
-    for their other contexts. Values count once per context, so copies of a text
+    for their other contexts, also where no known span stands. Values count once per context, so copies of a text
     add nothing.
     """
     holds = lambda kind: F.explode(kind).alias("s")
@@ -99,17 +100,17 @@ def trusted_contexts(rows: DataFrame) -> DataFrame:
     pairs = settle(reduce(DataFrame.unionByName, [*seeds, rows.select(F.lit(None).cast("string").alias("kind"), holds("other"))])
                    .where("s.before <> ''").select("kind", "s.before", "s.value").distinct(), "contexts")
     sizes = pairs.groupBy("before").agg(F.countDistinct("value").alias("n"))
-    known = pairs.where("kind is not null").withColumn("trust", F.lit(1.0))
+    known = pairs.where("kind is not null").withColumn("trust", F.lit(1.0)).withColumn("sure", F.lit(True))
     unknown = pairs.where("kind is null").select("before", "value")
-    trust = known
+    trust, trusted = known, (F.col("share") >= LEAST_TRUST) & (F.col("known") >= LEAST_KNOWN)
     for _ in range(ROUNDS):
-        contexts = settle(trust.groupBy("before", "kind").agg(F.sum("trust").alias("sum"), F.count(F.when(F.col("trust") == 1, 1)).alias("known"))
+        contexts = settle(trust.groupBy("before", "kind").agg(F.sum("trust").alias("sum"), F.count_if("sure").alias("known"))
                           .join(sizes, "before").select("before", "kind", "known", (F.col("sum") / F.col("n")).alias("share")), "contexts")
         doubt = F.sum(F.log(F.greatest(1 - F.col("share"), F.lit(1e-6))))
         passed = (unknown.join(contexts.where(F.col("share") >= LEAST_PASSED), "before")
-                  .groupBy("value", "kind").agg(F.least(1 - F.exp(doubt), F.lit(0.999)).alias("trust")))
-        trust = known.unionByName(unknown.join(passed, "value").select("kind", "before", "value", "trust"))
-    return contexts.where((F.col("share") >= LEAST_TRUST) & (F.col("known") >= LEAST_KNOWN)).select("before", "kind")
+                  .groupBy("value", "kind").agg(F.least(1 - F.exp(doubt), F.lit(0.999)).alias("trust"), F.bool_or(trusted).alias("sure")))
+        trust = known.unionByName(unknown.join(passed, "value").select("kind", "before", "value", "trust", "sure"))
+    return contexts.where(trusted).select("before", "kind")
 
 
 def discovered(rows: DataFrame) -> DataFrame:
