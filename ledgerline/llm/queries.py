@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, decontamination, neighbours, personal_data, quality, repeated_passages, sharding, simhash, toxicity, web_archive
+from ledgerline.llm import bpe, decontamination, licenses, neighbours, personal_data, quality, repeated_passages, resampling, sharding, simhash, toxicity, web_archive
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +78,20 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """Passages that documents share, exact or changed, with where each first occurs."""
     return repeated_passages.repeated_passages(table(spark, root, "documents"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the tenth drawn by it."""
+    found = resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that each document names or quotes, with where the names stand."""
+    found = licenses.license_scan(table(spark, root, "documents"))
+    starts, spans = F.col("phrases.start").cast("array<long>"), F.concat("phrases", "notices")
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(F.col("phrases")).alias("base_labels"), labels(spans).alias("labels"),
+                        F.coalesce(F.array_max(spans["share"]), F.lit(0.0)).alias("score"))
