@@ -22,6 +22,9 @@ _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # They count only where a value can stand: after a colon, comma or bracket, and before what ends a value.
 _NON_FINITE = r"(?<=[:,\[]\s{0,99})(?:-?Infinity|NaN)(?=\s*[,}\]])"
 
+# What a bare NaN is parsed as: the lowest finite double, so that it stays a number. Reads turn it into null.
+_NAN = -1.7976931348623157e308
+
 # Storage classes of item values, as the items table declares them.
 TEXT, INTEGER, REAL = "TEXT", "INTEGER", "REAL"
 
@@ -51,14 +54,13 @@ def rewrite_non_finite(text: Column) -> Column:
     """Replace bare NaN / Infinity tokens outside strings by parseable JSON.
 
     Spark's JSON parser accepts only finite numbers. Infinity becomes 1e999,
-    which parses to an infinite double; NaN becomes an empty array, which
-    no typed read below accepts as a number or text. String literals are matched
-    first and copied back unchanged, so text inside strings is never touched.
+    which parses to an infinite double; NaN becomes the lowest double, which
+    `double_at` turns into null. String literals are matched first and copied back unchanged, so text inside strings is never touched.
     """
     tagged = F.regexp_replace(text, f"({_JSON_STRING})|({_NON_FINITE})", "$1\u0001$2\u0001")
     fixed = F.regexp_replace(tagged, "\u0001-Infinity\u0001", "-1e999")
     fixed = F.regexp_replace(fixed, "\u0001Infinity\u0001", "1e999")
-    fixed = F.regexp_replace(fixed, "\u0001NaN\u0001", '[]')
+    fixed = F.regexp_replace(fixed, "\u0001NaN\u0001", repr(_NAN).replace("e+", "e"))
     fixed = F.regexp_replace(fixed, "\u0001\u0001", "")
     needs = text.contains("NaN") | text.contains("Infinity")
     return F.when(needs, fixed).otherwise(text)
@@ -94,6 +96,11 @@ def vtype(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def double_at(v: Column, path: str = "$") -> Column:
+    """The number at `path` as a double; null for NaN."""
+    return F.nullif(F.try_variant_get(v, path, "double"), F.lit(_NAN))
+
+
 def is_integer(v: Column, path: str = "$") -> Column:
     return vtype(v, path).isin(*_INTEGER_TYPES)
 
@@ -144,7 +151,7 @@ def get_number(v: Column, path: str) -> Column:
     number; anything else (NaN included) null."""
     t = vtype(v, path)
     numeric = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES)
-    return (F.when(numeric, F.try_variant_get(v, path, "double"))
+    return (F.when(numeric, double_at(v, path))
             .when(t == "STRING", decimal_text_to_double(F.try_variant_get(v, path, "string"))))
 
 
@@ -152,7 +159,7 @@ def get_json_number(v: Column, path: str) -> Column:
     """The value at `path` when it is a JSON number (integer or not)."""
     t = vtype(v, path)
     numeric = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT", *_INTEGER_TYPES)
-    return F.when(numeric, F.try_variant_get(v, path, "double"))
+    return F.when(numeric, double_at(v, path))
 
 
 def get_amount(v: Column, path: str) -> Column:
@@ -185,5 +192,6 @@ def value_text(v: Column) -> Column:
     return (F.when(t == "VOID", F.lit(None).cast("string"))
             .when(t == "STRING", F.try_variant_get(v, "$", "string"))
             .when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int").cast("string"))
+            .when((t == "DOUBLE") & double_at(v).isNull(), F.lit("NaN"))
             .when(whole_float, F.concat(F.to_json(v), F.lit(".0")))
             .otherwise(F.to_json(v)))

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.time import utc_day, utc_month
 from ledgerline.operators.items import item_count, object_elements
+from ledgerline.operators.normalize import keep_last_with_totals
+from ledgerline.sources.lines import EXPORT_ORDER
 
 OUTCOMES = ("FINISHED", "REJECTED")
 
@@ -27,61 +29,50 @@ def avg_spend_by_status(receipts: DataFrame, statuses: Sequence[str] = OUTCOMES)
             .agg(F.avg("totalSpent").alias("average_spend")))
 
 
-def _per_receipt(docs: DataFrame, **per_line) -> DataFrame:
-    """Item figures per receipt id over every exported version.
+def _receipts_with_items(docs: DataFrame, **figures: Column) -> DataFrame:
+    """Status and amount of each receipt's last version, with the sums of
+    `figures` over all its exported versions.
 
-    Each line is first reduced to one narrow row (its item count and the
-    requested per-line figures, computed over the item array without
-    exploding it); copies of a landed-twice row are dropped on those narrow
-    rows, and only then are lines summed per receipt and joined.
+    The documents are parsed once and only these few values are shuffled, by
+    receipt id.
     """
     d = F.col("doc")
-    lines = (docs.select("file_name", "line_no", J.get_oid(d, "_id").alias("receipt_id"),
-                         item_count(d).alias("n"), *[c(d).alias(k) for k, c in per_line.items()])
-             .where(F.col("receipt_id").isNotNull()).dropDuplicates(["file_name", "line_no"]))
-    return lines.groupBy("receipt_id").agg(F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in per_line])
+    typed = docs.select(*EXPORT_ORDER, J.get_oid(d, "_id").alias("_id"), J.get_amount(d, "$.totalSpent").alias("totalSpent"),
+                        J.get_string(d, "$.rewardsReceiptStatus").alias("rewardsReceiptStatus"),
+                        *[value.alias(name) for name, value in figures.items()])
+    return keep_last_with_totals(typed, **{name: F.col(name) for name in figures})
 
 
-def _with_status(per_receipt: DataFrame, receipts: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    r = (receipts.where(F.col("rewardsReceiptStatus").isin(*statuses) & F.col("_id").isNotNull())
-         .select(F.col("_id").alias("receipt_id"), "rewardsReceiptStatus"))
-    return per_receipt.join(r, "receipt_id")
+def _of_known(column: str) -> Column:
+    """Items of receipts without an id belong to no receipt row."""
+    return F.when(F.col("_id").isNotNull(), F.col(column))
 
 
-def item_count_by_status(receipts: DataFrame, docs: DataFrame,
-                         statuses: Sequence[str] = OUTCOMES) -> DataFrame:
+def item_count_by_status(docs: DataFrame, statuses: Sequence[str] = OUTCOMES) -> DataFrame:
     """Item rows (not quantities) of every exported version, counted under
     the receipt's surviving status. `docs` are the receipt documents."""
-    return (_with_status(_per_receipt(docs), receipts, statuses).where(F.col("n") > 0)
-            .groupBy("rewardsReceiptStatus").agg(F.sum("n").cast("bigint").alias("item_count")))
+    return (_receipts_with_items(docs, items=item_count(F.col("doc")))
+            .where(F.col("rewardsReceiptStatus").isin(*statuses))
+            .groupBy("rewardsReceiptStatus").agg(F.sum(_of_known("items")).alias("item_count")).where(F.col("item_count") > 0))
 
 
-def _quantities(doc):
-    return F.transform(F.coalesce(object_elements(doc), F.array()),
-                       lambda e: J.get_json_number(e["item"], "$.quantity"))
-
-
-def quantity_by_status(receipts: DataFrame, docs: DataFrame,
-                       statuses: Sequence[str] = OUTCOMES) -> DataFrame:
+def quantity_by_status(docs: DataFrame, statuses: Sequence[str] = OUTCOMES) -> DataFrame:
     """Purchased quantity per status: the items whose `quantity` key holds a
     JSON number, and their sum."""
-    per = _per_receipt(
-        docs,
-        nq=lambda d: F.size(F.filter(_quantities(d), lambda q: q.isNotNull())),
-        sq=lambda d: F.aggregate(F.filter(_quantities(d), lambda q: q.isNotNull()),
-                                 F.lit(None).cast("double"),
-                                 lambda acc, q: F.coalesce(acc, F.lit(0.0)) + q))
-    return (_with_status(per, receipts, statuses).where(F.col("n") > 0).groupBy("rewardsReceiptStatus")
-            .agg(F.sum("nq").cast("bigint").alias("items_with_quantity"), F.sum("sq").alias("total_quantity")))
+    numbers = F.filter(F.transform(F.coalesce(object_elements(F.col("doc")), F.array()),
+                                   lambda e: J.get_json_number(e["item"], "$.quantity")), lambda q: q.isNotNull())
+    total = F.aggregate(numbers, F.lit(None).cast("double"), lambda acc, q: F.coalesce(acc, F.lit(0.0)) + q)
+    return (_receipts_with_items(docs, items=item_count(F.col("doc")), numbers=F.size(numbers), quantity=total)
+            .where(F.col("rewardsReceiptStatus").isin(*statuses)).groupBy("rewardsReceiptStatus")
+            .agg(F.sum(_of_known("items")).alias("items"), F.sum(_of_known("numbers")).alias("items_with_quantity"),
+                 F.sum(_of_known("quantity")).alias("total_quantity")).where(F.col("items") > 0).drop("items"))
 
 
-def business_answers(receipts: DataFrame, docs: DataFrame) -> DataFrame:
+def business_answers(docs: DataFrame, statuses: Sequence[str] = OUTCOMES) -> DataFrame:
     """Average spend and item rows side by side for FINISHED and REJECTED."""
-    avg = avg_spend_by_status(receipts)
-    cnt = item_count_by_status(receipts, docs)
-    return (avg.join(cnt, "rewardsReceiptStatus", "left")
-            .select("rewardsReceiptStatus", "average_spend",
-                    F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count")))
+    return (_receipts_with_items(docs, items=item_count(F.col("doc")))
+            .where(F.col("rewardsReceiptStatus").isin(*statuses)).groupBy("rewardsReceiptStatus")
+            .agg(F.avg("totalSpent").alias("average_spend"), F.coalesce(F.sum(_of_known("items")), F.lit(0)).alias("item_count")))
 
 
 def spend_by_status_month(receipts: DataFrame) -> DataFrame:

@@ -7,15 +7,19 @@ position, and their open set of keys is inferred into typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.functions.ordering import exclusive_prefix_sum
+from ledgerline.operators.normalize import keep_last
 from ledgerline.sources.lines import EXPORT_ORDER, export_date
 
 ITEM_LIST = "$.rewardsReceiptItemList"
 
+# More than a document can hold, so that a line and the place in its item list make one number.
+ITEMS_PER_LINE = 1 << 24
+
 # Lines per numbering block; bounds the rows one window task holds.
 BLOCK_LINES = 4096
 
@@ -37,9 +41,14 @@ def item_count(doc: Column) -> Column:
     return F.coalesce(F.size(object_elements(doc)), F.lit(0))
 
 
-def item_rows(docs: DataFrame) -> DataFrame:
+def item_rows(docs: DataFrame, survivors_only: bool = False) -> DataFrame:
     """One row per item object: export-order columns, receipt_id,
-    item_index (0-based array position) and the item VARIANT."""
+    item_index (0-based array position) and the item VARIANT.
+
+    Every exported version of a receipt counts, or only the last one with
+    `survivors_only`."""
+    if survivors_only:
+        docs = keep_last(docs.select(*EXPORT_ORDER, "doc", J.get_oid(F.col("doc"), "_id").alias("_id")))
     exploded = docs.select(
         *EXPORT_ORDER,
         J.get_oid(F.col("doc"), "_id").alias("receipt_id"),
@@ -49,9 +58,9 @@ def item_rows(docs: DataFrame) -> DataFrame:
                            F.col("e.item_index").alias("item_index"), F.col("e.item").alias("item"))
 
 
-def assign_item_ids(docs: DataFrame) -> DataFrame:
+def assign_item_ids(docs: DataFrame, survivors_only: bool = False) -> DataFrame:
     """Item rows with `item_id` numbering them 1..n without gaps, documents in
-    export order, then by array position.
+    export order, then by array position. `survivors_only` as in `item_rows`.
 
     Items are grouped into blocks of at most BLOCK_LINES lines of one file;
     each block numbers its own items, and block start offsets come from a
@@ -60,7 +69,7 @@ def assign_item_ids(docs: DataFrame) -> DataFrame:
     so the block shuffle is the only shuffle of item rows.
     """
     keys = ["landed_at", "file_name", "_blk"]
-    items = (item_rows(docs).withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
+    items = (item_rows(docs, survivors_only).withColumn("_blk", F.floor(F.col("line_no") / BLOCK_LINES))
              .repartition(*keys))
     copy_w = Window.partitionBy(*keys, "line_no", "item_index").orderBy("line_no")
     unique = items.withColumn("_c", F.row_number().over(copy_w)).where(F.col("_c") == 1).drop("_c")
@@ -81,27 +90,18 @@ def item_key_values(items: DataFrame) -> DataFrame:
     return kv.withColumn("value_class", J.value_class(F.schema_of_variant(F.col("value"))))
 
 
-def _first_key_positions(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Position of each key inside the item where it was first seen.
+def _key_orders(texts: DataFrame, firsts: list[Row]) -> DataFrame:
+    """(file_name, line_no, item_index, keys) of the items that `firsts` name, with their keys as written.
 
-    Variants sort object keys, so the order within an item is read from the
-    document text, and only for the few items that introduced a key: the
-    texts are filtered by those lines before any JSON is read. `texts` has
-    file_name, line_no and either `json` (the document text) or `line` (the
-    raw landed line, whose braced slice is the document).
+    Variants sort object keys, so the order is read from the text. The few files
+    and lines are filter values, so that the scan skips all other row groups.
     """
-    wanted = firsts.select("file_name", "line_no", "item_index").distinct()
     text = F.col("json") if "json" in texts.columns else J.json_slice(F.col("line"))
-    picked = (texts.join(wanted.select("file_name", "line_no").distinct(), ["file_name", "line_no"], "left_semi")
-              .select("file_name", "line_no", text.alias("text")).dropDuplicates(["file_name", "line_no"])
-              .join(wanted, ["file_name", "line_no"]))
-    raw = (F.from_json("text", "struct<rewardsReceiptItemList: array<string>>")
-           .getField("rewardsReceiptItemList"))
-    keyed = picked.select("file_name", "line_no", "item_index",
-                          F.json_object_keys(F.try_element_at(raw, F.col("item_index") + 1)).alias("keys"))
-    return (firsts.join(keyed, ["file_name", "line_no", "item_index"], "left")
-            .withColumn("key_pos", F.array_position("keys", F.col("field")))
-            .drop("keys"))
+    picked = (texts.where(F.col("file_name").isin({r["file_name"] for r in firsts}) & F.col("line_no").isin({r["line_no"] for r in firsts}))
+              .select("file_name", "line_no", text.alias("text")).dropDuplicates(["file_name", "line_no"]))
+    items = F.from_json("text", "struct<rewardsReceiptItemList: array<string>>").getField("rewardsReceiptItemList")
+    return (picked.select("file_name", "line_no", F.posexplode(items).alias("item_index", "item"))
+            .select("file_name", "line_no", "item_index", F.json_object_keys("item").alias("keys")))
 
 
 def infer_item_schema(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
@@ -109,23 +109,28 @@ def infer_item_schema(docs: DataFrame, texts: DataFrame | None = None) -> DataFr
 
     A key whose values all share one class gets it; mixed keys are TEXT.
     Positions follow first appearance: documents in export order, items by
-    array position, keys in their order within the item. The key order of
-    the few items that introduced a key is read from `texts` (raw landed
-    lines, or documents with `json`); by default from `docs` itself.
+    array position, keys in their order within the item.
+
+    One pass keeps two numbers per key and file: a set of bits for the classes
+    seen, and the earliest line and item. Only for the few items that introduced
+    a key is the text read again, from `texts` (raw landed lines, or documents
+    with `json`; by default `docs`), to get the order of their keys.
     """
     kv = item_key_values(item_rows(docs))
-    first = F.struct(*[F.col(c) for c in EXPORT_ORDER], F.col("item_index"))
-    per_key = kv.groupBy("field").agg(
-        F.min(first).alias("first"),
-        F.min("value_class").alias("lo"), F.max("value_class").alias("hi"))
-    firsts = per_key.select("field", "lo", "hi", "first",
-                            *[F.col(f"first.{c}").alias(c) for c in ("file_name", "line_no", "item_index")])
-    placed = _first_key_positions(docs if texts is None else texts, firsts)
-    # One row per distinct item key: the ordering covers the schema's
-    # columns, not the data.
-    w = Window.orderBy("first", "key_pos", "field")
-    return placed.select(F.row_number().over(w).cast("int").alias("position"), "field",
-                         J.merge_classes(F.col("lo"), F.col("hi")).alias("type"))
+    bit = F.when(F.col("value_class") == J.INTEGER, 1).when(F.col("value_class") == J.REAL, 2).otherwise(4)
+    place = F.col("line_no") * ITEMS_PER_LINE + F.col("item_index")
+    per_key = (kv.groupBy("field", "landed_at", "file_name").agg(F.min(place).alias("place"), F.bit_or(bit).alias("classes"))
+               .groupBy("field").agg(F.min(F.struct("landed_at", "file_name", "place")).alias("first"), F.bit_or("classes").alias("classes"))
+               .select("field", "first.*", "classes"))
+    found = per_key.select("*", F.floor(F.col("place") / ITEMS_PER_LINE).alias("line_no"),
+                           (F.col("place") % ITEMS_PER_LINE).cast("int").alias("item_index"))
+    # One row per distinct key: this is the schema, not the data.
+    firsts = found.collect()
+    keys = docs.sparkSession.createDataFrame(firsts, found.schema)
+    kind = F.when(F.col("classes") == 1, J.INTEGER).when(F.col("classes") == 2, J.REAL).otherwise(J.TEXT)
+    w = Window.orderBy("landed_at", "file_name", "place", F.array_position("keys", F.col("field")), "field")
+    return (keys.join(_key_orders(docs if texts is None else texts, firsts), ["file_name", "line_no", "item_index"], "left")
+            .select(F.row_number().over(w).cast("int").alias("position"), "field", kind.alias("type")))
 
 
 def item_schema_drift(docs: DataFrame) -> DataFrame:
@@ -168,7 +173,7 @@ def typed_item_value(value: Column, storage: str) -> Column:
         return (F.when(t == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("bigint"))
                 .otherwise(F.try_variant_get(value, "$", "bigint")))
     if storage == J.REAL:
-        return F.try_variant_get(value, "$", "double")
+        return J.double_at(value)
     return J.value_text(value)
 
 

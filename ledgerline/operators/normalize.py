@@ -101,6 +101,19 @@ def keep_last(df: DataFrame, key: str = "_id") -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def keep_last_with_totals(df: DataFrame, key: str = "_id", **totals: Column) -> DataFrame:
+    """`keep_last`, and for each kept row the sums of `totals` over all lines
+    that it stands for: its own and those that it replaced, copies once."""
+    k = F.col(key)
+    part = [k.isNull(), F.coalesce(k, F.col("file_name")), F.when(k.isNull(), F.col("line_no"))]
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in EXPORT_ORDER])
+    copy = (F.lag("file_name").over(w) == F.col("file_name")) & (F.lag("line_no").over(w) == F.col("line_no"))
+    ranked = df.withColumns({"_rn": F.row_number().over(w), "_copy": F.coalesce(copy, F.lit(False))})
+    whole = Window.partitionBy(*part)
+    summed = {name: F.sum(F.when(~F.col("_copy"), value)).over(whole) for name, value in totals.items()}
+    return ranked.withColumns(summed).where(F.col("_rn") == 1).drop("_rn", "_copy")
+
+
 def typed_receipts(docs: DataFrame, fill_points: bool = False) -> DataFrame:
     """One typed row per receipt document, with the export-order columns."""
     return docs.select(*EXPORT_ORDER, *receipt_columns(F.col("doc"), fill_points))
@@ -129,11 +142,6 @@ def brands_table(lines: DataFrame) -> DataFrame:
     return keep_last(typed_brands(parsed_documents(lines))).select(BRAND_COLUMNS)
 
 
-def upsert(existing: DataFrame | None, incoming: DataFrame, key: str = "_id") -> DataFrame:
-    """Merge `incoming` into `existing`: incoming rows win per non-null key,
-    existing rows whose key is absent from `incoming` stay, and null-key
-    rows of both sides are kept."""
-    if existing is None:
-        return incoming
-    kept = existing.join(incoming.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    return kept.unionByName(incoming)
+def row_identity(key: str = "_id") -> list[Column]:
+    """What tells rows of a lasting table apart: the key, or the line that a row without a key came from."""
+    return [F.col(key), *[F.when(F.col(key).isNull(), F.col(c)) for c in ("file_name", "line_no")]]

@@ -90,10 +90,16 @@ def _unusual(receipts: DataFrame, high_factor: float, low_divisor: float):
 
 def unusual_receipt_amounts(receipts: DataFrame, high_factor: float = 2, low_divisor: float = 10) -> DataFrame:
     """One row: count and total of amounts strictly above high_factor × mean
-    or strictly below mean / low_divisor."""
-    _, high, low = _unusual(receipts, high_factor, low_divisor)
-    return receipts.where(high | low).agg(
-        F.count(F.lit(1)).alias("unusual_receipts_count"), F.sum("totalSpent").alias("unusual_total_spent"))
+    or strictly below mean / low_divisor.
+
+    Receipts are first counted per amount. The mean and the answer both come
+    from those counts, whose shuffle Spark reuses, so receipts are built once.
+    """
+    amount, n = F.col("totalSpent"), F.col("n")
+    counts = receipts.where(amount.isNotNull()).groupBy("totalSpent").agg(F.count(F.lit(1)).alias("n"))
+    mean = counts.agg(F.sum(amount * n) / F.sum(n)).scalar()
+    return counts.where((amount > mean * high_factor) | (amount < mean / low_divisor)).agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("unusual_receipts_count"), F.sum(amount * n).alias("unusual_total_spent"))
 
 
 def unusual_receipt_list(receipts: DataFrame, high_factor: float = 2, low_divisor: float = 10) -> DataFrame:
@@ -295,10 +301,9 @@ def validate_receipt_documents(docs: DataFrame) -> DataFrame:
                    list_present & (arr.isNull() | ~all_objects)))
     found = F.array(*[F.when(cond, F.struct(field.alias("field"), problem.alias("problem")))
                       for field, problem, cond in checks])
-    top = docs.select("file_name", "line_no", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("p"))
-    items = docs.select("file_name", "line_no", F.explode(object_elements(d)).alias("e"))
-    nested = (items.select("file_name", "line_no",
-                           F.explode(F.try_variant_get(F.col("e.item"), "$", "map<string,variant>")).alias("k", "v"))
-              .where(J.vtype(F.col("v")).startswith("ARRAY") | J.vtype(F.col("v")).startswith("OBJECT"))
-              .select("file_name", "line_no", F.col("k").alias("field"), F.lit("nested_item_value").alias("problem")))
-    return top.select("file_name", "line_no", "p.field", "p.problem").unionByName(nested).distinct()
+    is_nested = lambda key, value: J.vtype(value).startswith("ARRAY") | J.vtype(value).startswith("OBJECT")
+    keys = F.flatten(F.transform(object_elements(d), lambda e: F.map_keys(F.map_filter(
+        F.try_variant_get(e["item"], "$", "map<string,variant>"), is_nested))))
+    nested = F.transform(F.array_distinct(keys), lambda k: F.struct(k.alias("field"), F.lit("nested_item_value").alias("problem")))
+    problems = F.concat(F.filter(found, lambda x: x.isNotNull()), F.coalesce(nested, F.array().cast("array<struct<field:string,problem:string>>")))
+    return docs.select("file_name", "line_no", F.explode(problems).alias("p")).select("file_name", "line_no", "p.*").distinct()

@@ -117,18 +117,15 @@ def avg_spend_by_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_count_by_status(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return Bu.item_count_by_status(t.receipts, t.docs("receipts"))
+    return Bu.item_count_by_status(_t(spark, root).docs("receipts"))
 
 
 def quantity_by_status(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return Bu.quantity_by_status(t.receipts, t.docs("receipts"))
+    return Bu.quantity_by_status(_t(spark, root).docs("receipts"))
 
 
 def business_answers(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    return Bu.business_answers(t.receipts, t.docs("receipts"))
+    return Bu.business_answers(_t(spark, root).docs("receipts"))
 
 
 def spend_by_status_month(spark: SparkSession, root: str) -> DataFrame:

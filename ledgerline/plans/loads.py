@@ -1,15 +1,17 @@
 """The load: landed exports into receipts, receipt_items, brands and users.
 
-A run quarantines lines that do not parse, rebuilds receipts and
-receipt_items from the lines it is given, upserts brands and users into the
-previous run's tables, writes all of them as Parquet under a fresh run folder
-and reconciles attempted against loaded rows. Rerunning on the same input and
-the same previous run writes the same tables.
+A run quarantines lines that do not parse, replaces receipts and receipt_items by
+what the given lines hold, upserts brands and users by id, and reconciles
+attempted against loaded rows. The four tables last: they live in one database
+per output folder, and each keeps its rows until a later run replaces them.
+Running a load again on the same lines leaves equal tables.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from hashlib import md5
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,64 +21,90 @@ from ledgerline.operators import items as I
 from ledgerline.operators import normalize as N
 from ledgerline.operators import quality as Q
 from ledgerline.plans.context import ExportTables
-from ledgerline.sinks.tables import default_output_root, new_run_dir, write_table, write_report
+from ledgerline.sinks.tables import (database_for, default_output_root, new_run_dir, replace_table, upsert_table,
+                                     write_report, write_table)
 from ledgerline.sources import lines as L
 
 TABLE_NAMES = ("receipts", "receipt_items", "brands", "users")
 TABLE_KEYS = {"receipts": "_id", "receipt_items": "item_id", "brands": "_id", "users": "_id"}
 
+# The upserted tables: how a document becomes a row, and the table's columns.
+UPSERTED = {"brands": (N.typed_brands, N.BRAND_COLUMNS), "users": (N.typed_users, N.USER_COLUMNS)}
+
 
 @dataclass
 class LoadResult:
     run_dir: str
+    database: str
     tables: dict[str, DataFrame]
     reconciliation: DataFrame
 
 
-def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str,
-                 previous: LoadResult | str | None = None) -> LoadResult:
-    """Run one load of the given landed lines (one DataFrame per export).
+def output_root(spark: SparkSession, root: str) -> str:
+    """Where the exports under `root` are loaded to when the caller names no folder."""
+    return f"{default_output_root(spark)}/{md5(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Parsed lines, held for the tables that are made from them. Only rejected lines keep their raw text."""
+    return (L.with_parse(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows of parsed lines: one per distinct rejected line."""
+    return (parsed.where(F.col("reason").isNotNull()).dropDuplicates(list(L.LINE_KEY))
+            .select("export", "file_name", "line_no", "line", "reason"))
 
-    `previous` is the earlier run (or its folder) whose brands and users
-    this run upserts into; receipts and receipt_items are replaced.
-    """
-    run = new_run_dir(out_root)
-    prev_dir = previous.run_dir if isinstance(previous, LoadResult) else previous
 
-    # Each export is parsed once; the parse feeds both the quarantine and the
-    # tables, and is dropped from the cache when the run is written.
-    parsed = {e: L.with_parse(lines[e]).persist(StorageLevel.MEMORY_AND_DISK) for e in L.EXPORTS}
+def _kept(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+def _replace_receipts(kept: DataFrame, database: str, run: str) -> DataFrame:
+    """Each stored row also says how many lines and items it stands for; the table doesn't show that."""
+    typed = kept.select(*L.EXPORT_ORDER, *N.receipt_columns(F.col("doc")), I.item_count(F.col("doc")).alias("n_items"))
+    counted = N.keep_last_with_totals(typed, lines=F.lit(1), items=F.col("n_items"))
+    return replace_table(counted.select(*N.RECEIPT_COLUMNS, "lines", "items"), f"{database}.receipts", f"{run}/receipts",
+                         N.RECEIPT_COLUMNS)
+
+
+def _replace_items(kept: DataFrame, database: str, run: str) -> DataFrame:
+    schema = I.collect_schema(I.infer_item_schema(kept))
+    return replace_table(I.receipt_items_table(I.assign_item_ids(kept), schema), f"{database}.receipt_items", f"{run}/receipt_items")
+
+
+def _upsert(name: str, kept: DataFrame, database: str, run: str) -> DataFrame:
+    typed, columns = UPSERTED[name]
+    rows = N.keep_last_with_totals(typed(kept), lines=F.lit(1))
+    return upsert_table(rows, f"{database}.{name}", f"{run}/{name}", N.row_identity(), columns)
+
+
+def _load_tables(spark: SparkSession, lines: dict[str, DataFrame], run: str, database: str) -> dict[str, DataFrame]:
+    """The quarantine and the four tables after a load of the given lines."""
+    # Each export is parsed once; the parse feeds the quarantine and the tables.
+    parsed = {e: _parsed(lines[e]) for e in L.EXPORTS}
     try:
-        bad = [_rejected(parsed[e]) for e in L.EXPORTS]
-        quarantine = write_table(bad[0].unionByName(bad[1]).unionByName(bad[2]), f"{run}/quarantine")
-        kept = {e: parsed[e].where(F.col("reason").isNull()).drop("reason") for e in L.EXPORTS}
-        receipts = write_table(
-            N.keep_last(N.typed_receipts(kept["receipts"])).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
-        schema = I.collect_schema(I.infer_item_schema(kept["receipts"]))
-        items = write_table(I.receipt_items_table(I.assign_item_ids(kept["receipts"]), schema),
-                                f"{run}/receipt_items")
-        incoming = {
-            "brands": N.keep_last(N.typed_brands(kept["brands"])).select(N.BRAND_COLUMNS),
-            "users": N.keep_last(N.typed_users(kept["users"])).select(N.USER_COLUMNS),
-        }
-        merged = {}
-        for name, df in incoming.items():
-            existing = spark.read.parquet(f"{prev_dir}/{name}") if prev_dir else None
-            merged[name] = write_table(N.upsert(existing, df), f"{run}/{name}")
-        # Attempted: kept lines, a row that landed twice counted once.
-        attempted = {e: kept[e].select(*L.LINE_KEY).distinct().count() for e in ("brands", "users")}
-        attempted["receipts"], attempted["receipt_items"] = (
-            kept["receipts"].select(*L.LINE_KEY, I.item_count(F.col("doc")).alias("n")).distinct()
-            .agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first())
+        quarantine = write_table(reduce(DataFrame.unionByName, map(_rejected, parsed.values())), f"{run}/quarantine")
+        kept = {e: _kept(df) for e, df in parsed.items()}
+        return {"quarantine": quarantine, "receipts": _replace_receipts(kept["receipts"], database, run),
+                "receipt_items": _replace_items(kept["receipts"], database, run),
+                **{name: _upsert(name, kept[name], database, run) for name in UPSERTED}}
     finally:
         for df in parsed.values():
             df.unpersist()
 
-    tables = {"receipts": receipts, "receipt_items": items, "brands": merged["brands"], "users": merged["users"]}
-    recon = reconcile(tables, attempted)
-    recon = write_table(recon, f"{run}/reconciliation")
-    tables["quarantine"] = quarantine
-    return LoadResult(run, tables, recon)
+
+def load_exports(spark: SparkSession, lines: dict[str, DataFrame], out_root: str) -> LoadResult:
+    """Run one load of the given landed lines (one DataFrame per export) into the tables of `out_root`."""
+    run, database = new_run_dir(out_root), database_for(spark, out_root)
+    tables = _load_tables(spark, lines, run, database)
+    # The totals were written with the rows, so no line is read again for them.
+    total = lambda path, column: spark.read.parquet(f"{run}/{path}").agg(F.coalesce(F.sum(column), F.lit(0))).scalar()
+    recon = write_table(reconcile(tables, {
+        "receipts": total("receipts", "lines"), "receipt_items": total("receipts", "items"),
+        **{name: total(f"{name}/incoming", "lines") for name in UPSERTED}}), f"{run}/reconciliation")
+    return LoadResult(run, database, tables, recon)
 
 
 def reconcile(tables: dict[str, DataFrame], attempted: dict[str, int]) -> DataFrame:
@@ -97,74 +125,50 @@ def _lines(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def load_exports_job(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Load the exports under `root`; return the reconciliation."""
-    return load_exports(spark, _lines(spark, root), out_root or default_output_root(spark)).reconciliation
+    return load_exports(spark, _lines(spark, root), out_root or output_root(spark, root)).reconciliation
 
 
-def load_receipts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Quarantine the receipt lines that do not parse, write the receipts
-    table (replacing any earlier one) and return it."""
-    run = new_run_dir(out_root or default_output_root(spark))
-    parsed = L.with_parse(ExportTables(spark, root).lines("receipts")).persist(StorageLevel.MEMORY_AND_DISK)
+def _load_one(spark: SparkSession, root: str, export: str, out_root: str | None, load) -> DataFrame:
+    """Quarantine the lines of one export that do not parse and give the others to `load`."""
+    out = out_root or output_root(spark, root)
+    run, database = new_run_dir(out), database_for(spark, out)
+    parsed = _parsed(ExportTables(spark, root).lines(export))
     try:
         write_table(_rejected(parsed), f"{run}/quarantine")
-        kept = parsed.where(F.col("reason").isNull())
-        return write_table(N.keep_last(N.typed_receipts(kept)).select(N.RECEIPT_COLUMNS), f"{run}/receipts")
+        return load(_kept(parsed), database, run)
     finally:
         parsed.unpersist()
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows of parsed lines: one per distinct rejected line."""
-    return (parsed.where(F.col("reason").isNotNull()).dropDuplicates(list(L.LINE_KEY))
-            .select("export", "file_name", "line_no", "line", "reason"))
-
-
-def _load_upserted(spark: SparkSession, root: str, name: str, out_root: str | None,
-                   previous: str | None = None) -> DataFrame:
-    run = new_run_dir(out_root or default_output_root(spark))
-    parsed = L.with_parse(ExportTables(spark, root).lines(name)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(_rejected(parsed), f"{run}/quarantine")
-        typed = N.typed_users if name == "users" else N.typed_brands
-        columns = N.USER_COLUMNS if name == "users" else N.BRAND_COLUMNS
-        # Export files are upserted in landing order: the last version per id
-        # wins and ids missing from later files stay. On one pass over all
-        # files that is the last row per id in export order.
-        table = N.keep_last(typed(parsed.where(F.col("reason").isNull()))).select(columns)
-        existing = spark.read.parquet(previous) if previous else None
-        return write_table(N.upsert(existing, table), f"{run}/{name}")
-    finally:
-        parsed.unpersist()
+def load_receipts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Quarantine the receipt lines that do not parse, replace the receipts
+    table by the last version of every receipt and return it."""
+    return _load_one(spark, root, "receipts", out_root, _replace_receipts)
 
 
-def load_users(spark: SparkSession, root: str, out_root: str | None = None,
-               previous: str | None = None) -> DataFrame:
-    """Quarantine the user lines that do not parse, upsert the users into
-    the table at `previous` (if any; it is read, never overwritten) and write
-    the result under a fresh run folder; return it."""
-    return _load_upserted(spark, root, "users", out_root, previous)
+def load_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Quarantine the user lines that do not parse, upsert the last version
+    of every user into the users table and return it: users that these lines
+    lack stay in it."""
+    return _load_one(spark, root, "users", out_root, lambda *args: _upsert("users", *args))
 
 
-def load_brands(spark: SparkSession, root: str, out_root: str | None = None,
-                previous: str | None = None) -> DataFrame:
+def load_brands(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """As load_users, for brands."""
-    return _load_upserted(spark, root, "brands", out_root, previous)
+    return _load_one(spark, root, "brands", out_root, lambda *args: _upsert("brands", *args))
 
 
 def load_receipt_items(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the wide receipt_items table (one typed column per inferred item
+    """Replace the wide receipt_items table (one typed column per inferred item
     key) and return it."""
-    run = new_run_dir(out_root or default_output_root(spark))
-    t = ExportTables(spark, root)
-    docs = t.docs("receipts")
-    schema = I.collect_schema(I.infer_item_schema(docs, texts=t.lines("receipts")))
-    return write_table(I.receipt_items_table(I.assign_item_ids(docs), schema), f"{run}/receipt_items")
+    return _load_one(spark, root, "receipts", out_root, _replace_items)
 
 
 def reload_latest_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Load everything before each export's newest export date, then rerun
     with only the newest date's lines; return row counts after the rerun."""
-    out = out_root or default_output_root(spark)
+    # A folder of its own, so that the first load finds no tables.
+    out = new_run_dir(out_root or output_root(spark, root))
     t = ExportTables(spark, root)
     before, newest = {}, {}
     for e in L.EXPORTS:
@@ -172,21 +176,56 @@ def reload_latest_export(spark: SparkSession, root: str, out_root: str | None =
         last = df.agg(F.max("_d")).scalar()
         before[e] = df.where(F.col("_d") < last).drop("_d")
         newest[e] = df.where(F.col("_d") == last).drop("_d")
-    first = load_exports(spark, before, out)
-    second = load_exports(spark, newest, out, previous=first)
-    parts = [second.tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    load_exports(spark, before, out)
+    second = load_exports(spark, newest, out)
+    return reduce(DataFrame.unionByName, [
+        second.tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+        for n in TABLE_NAMES])
+
+
+def load_by_date(spark: SparkSession, lines: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Load one export date after the other into the tables of `out_root`.
+
+    One row per date and table (receipts, users, brands): of the rows with an id,
+    how many the load inserted, changed, left unchanged and removed.
+    """
+    database = database_for(spark, out_root)
+    dated = {e: df.withColumn("export_date", L.export_date(F.col("file_name"))) for e, df in lines.items()}
+    # One row per export date.
+    dates = sorted(r[0] for r in reduce(DataFrame.union, [df.select("export_date") for df in dated.values()])
+                   .where(F.col("export_date").isNotNull()).distinct().collect())
+    names, states = ("receipts", "users", "brands"), []
+    for number, date in enumerate(dates):
+        day = {e: df.where(F.col("export_date") == F.lit(date)).drop("export_date") for e, df in dated.items()}
+        tables = _load_tables(spark, day, new_run_dir(out_root), database)
+        # Each table as it is now; its files stay as they are when later loads switch to others.
+        states += [tables[name].where(F.col("_id").isNotNull())
+                   .select(F.lit(name).alias("table_name"), F.lit(number).alias("load"), "_id", F.to_json(F.struct("*")).alias("row"))
+                   for name in names]
+    loads = spark.createDataFrame([(n, d, name) for n, d in enumerate(dates) for name in names], "load int, export_date date, table_name string")
+    if not states:
+        return loads.selectExpr("export_date", "table_name", *[f"0L AS {c}" for c in ("inserted", "changed", "unchanged", "removed")])
+    now = reduce(DataFrame.union, states)
+    before = now.select("table_name", (F.col("load") + 1).alias("load"), "_id", F.col("row").alias("earlier"))
+    count = lambda test: F.count(F.when(test, 1))
+    same, both = F.col("row") == F.col("earlier"), F.col("row").isNotNull() & F.col("earlier").isNotNull()
+    changes = now.join(before, ["table_name", "load", "_id"], "full_outer").groupBy("table_name", "load").agg(
+        count(F.col("earlier").isNull()).alias("inserted"), count(both & ~same).alias("changed"),
+        count(same).alias("unchanged"), count(F.col("row").isNull()).alias("removed"))
+    return loads.join(changes, ["table_name", "load"], "left").na.fill(0).drop("load").select("export_date", "table_name", *changes.columns[2:])
+
+
+def weekly_load_changes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The exports under `root` loaded date by date, as in weekly operation, and what each load changed."""
+    out = new_run_dir(out_root or output_root(spark, root))
+    return write_table(load_by_date(spark, _lines(spark, root), out), f"{out}/changes")
 
 
 def missing_values_reports(spark: SparkSession, root: str, out_root: str | None = None,
                            fmt: str = "parquet") -> DataFrame:
     """Load the exports, then write a missing-values report per table at
     `<run>/<table>_missing_values_report`; return all reports stacked."""
-    result = load_exports(spark, _lines(spark, root), out_root or default_output_root(spark))
+    result = load_exports(spark, _lines(spark, root), out_root or output_root(spark, root))
     reports = []
     for name in TABLE_NAMES:
         rep = Q.missing_values_report(result.tables[name])

@@ -8,7 +8,8 @@ every column, so (file_name, line_no) identifies a line.
 A line is kept when, after trimming, it holds a '{' and a '}' and the text
 from the first '{' to the last '}' is exactly one JSON object (bare NaN and
 Infinity allowed, a repeated key keeps its last value). Every other line is
-quarantined with reason `no_json` (a brace is missing) or `bad_json`.
+quarantined with reason `no_json` (a brace is missing) or `bad_json`; so is a
+line that isn't valid UTF-8.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def _with_parsed(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     s1 = lines.select("*", F.when(has_braces(line), json_slice(line)).alias("_json"))
     s2 = s1.select("*", parse_wrapped(F.col("_json")).alias("_w"), F.xxhash64("_json").alias("_tag"))
-    ok = F.try_variant_get(F.col("_w"), "$[1]", "bigint") == F.col("_tag")
+    ok = (F.try_variant_get(F.col("_w"), "$[1]", "bigint") == F.col("_tag")) & F.is_valid_utf8("_json")
     doc = F.when(ok, F.try_variant_get(F.col("_w"), "$[0]", "variant"))
     s3 = s2.select(*lines.columns, F.col("_json"), doc.alias("_doc"))
     reason = (F.when(F.col("_json").isNull(), F.lit("no_json"))

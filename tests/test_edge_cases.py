@@ -105,7 +105,7 @@ def test_tables(t):
 def test_business_answers(t):
     avg = {r.rewardsReceiptStatus: r.average_spend for r in Bu.avg_spend_by_status(t.receipts).collect()}
     assert avg == {"FINISHED": 10.0, "REJECTED": 100.0}
-    cnt = {r.rewardsReceiptStatus: r.item_count for r in Bu.item_count_by_status(t.receipts, t.docs).collect()}
+    cnt = {r.rewardsReceiptStatus: r.item_count for r in Bu.item_count_by_status(t.docs).collect()}
     assert cnt == {"FINISHED": 3, "REJECTED": 1}
 
 
@@ -155,7 +155,7 @@ def test_second_load_replaces_receipts_and_upserts_users(spark, t, scratch_dir):
     only_r2 = landed(spark, "receipts", [RECEIPT_LINES[2]], "2021-01-11")
     only_u2 = landed(spark, "users", ['{"_id":{"$oid":"u2"},"active":true}'], "2021-01-11")
     second = loads.load_exports(spark, {"receipts": only_r2, "users": only_u2, "brands": t.b_lines.limit(0)},
-                                scratch_dir, previous=first)
+                                scratch_dir)
     assert second.tables["receipts"].count() == 1
     assert second.tables["receipt_items"].count() == 0
     users = {r._id: r.active for r in second.tables["users"].collect()}
@@ -188,3 +188,21 @@ def test_non_finite_tokens_count_only_as_values(spark):
     assert {r[0]: r[1] for r in df.select("line", doc.isNotNull()).collect()} == lines
     text = spark.createDataFrame([('{"userId":NaN}',)], "line string").select(J.get_string(doc, "$.userId")).first()[0]
     assert text is None
+
+
+def test_nan_is_a_number_without_a_value(spark):
+    # Made-up receipt lines with bare NaN tokens.
+    lines = ['{"_id":{"$oid":"a"},"rewardsReceiptItemList":[{"w":NaN,"n":1.5},{"w":2.5}]}', '{"_id":{"$oid":"b"},"rewardsReceiptItemList":NaN}']
+    docs = L.parsed_documents(landed(spark, "receipts", lines))
+    assert [(r.field, r.type) for r in I.infer_item_schema(docs).orderBy("position").collect()] == [("w", REAL), ("n", REAL)]
+    ids = I.assign_item_ids(docs)
+    assert sorted(r.value for r in I.item_fields_long(ids).where("field = 'w'").collect()) == ["2.5", "NaN"]
+    assert sorted((r.w for r in I.receipt_items_table(ids, [("w", REAL)]).collect()), key=str) == [2.5, None]
+    problems = {(r.line_no, r.field, r.problem) for r in Q.validate_receipt_documents(docs).collect()}
+    assert (2, "rewardsReceiptItemList", "bad_items") in problems
+    assert not any(p == "nested_item_value" for _, _, p in problems)
+
+
+def test_items_of_surviving_versions_only(t):
+    every, last = I.item_rows(t.docs), I.item_rows(t.docs, survivors_only=True)
+    assert (every.where("receipt_id = 'r1'").count(), last.where("receipt_id = 'r1'").count()) == (3, 2)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import normalize as N
 from ledgerline.plans import loads
 from ledgerline.plans.context import ExportTables
+from ledgerline.sinks.tables import database_for, replace_table, upsert_table
 from ledgerline.sources import lines as L
 
 from . import model
@@ -96,11 +99,33 @@ def test_missing_values_counts_nan_in_floating_columns(spark):
     assert got == {"a": (1, 25.0), "b": (2, 50.0)}
 
 
-def test_upsert_keeps_absent_and_null_keys(spark):
-    old = spark.createDataFrame([("u1", "a"), ("u2", "b"), (None, "n1")], "_id string, v string")
-    new = spark.createDataFrame([("u1", "A"), (None, "n2")], "_id string, v string")
-    got = sorted(N.upsert(old, new).collect(), key=lambda r: (r._id or "", r.v))
-    assert [(r._id, r.v) for r in got] == [(None, "n1"), (None, "n2"), ("u1", "A"), ("u2", "b")]
+def test_upserted_table_keeps_absent_rows_and_replaces_touched_buckets_only(spark, scratch_dir):
+    database = database_for(spark, scratch_dir)
+    schema = "_id string, v string, file_name string, line_no long"
+    show = lambda df: sorted(((r._id, r.v) for r in df.collect()), key=repr)
+    load = lambda rows, run: upsert_table(spark.createDataFrame(rows, schema), f"{database}.t", f"{scratch_dir}/{run}", N.row_identity(), ["_id", "v"])
+    old = load([("u1", "a", "f1", 1), ("u2", "b", "f1", 2), (None, "n1", "f1", 3)], "run1")
+    new = load([("u1", "A", "f2", 1), (None, "n2", "f2", 2)], "run2")
+    assert show(new) == show(spark.table(f"{database}.t")) == [("u1", "A"), ("u2", "b"), (None, "n1"), (None, "n2")]
+    # Who reads the earlier table goes on with it.
+    assert show(old) == [("u1", "a"), ("u2", "b"), (None, "n1")]
+    # The same lines again change nothing, and a load without lines neither.
+    assert show(load([("u1", "A", "f2", 1), (None, "n2", "f2", 2)], "run3")) == show(new)
+    assert show(load([], "run4")) == show(new)
+    written = {p.name for p in Path(f"{scratch_dir}/run3/merged").glob("bucket=*")}
+    assert 1 <= len(written) <= 2
+
+
+def test_replaced_table_shows_the_earlier_rows_until_the_switch(spark, scratch_dir):
+    name = f"{database_for(spark, scratch_dir)}.t"
+    first = replace_table(spark.range(3), name, f"{scratch_dir}/run1")
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped for the test")).alias("id"))
+    with pytest.raises(Exception):
+        replace_table(broken, name, f"{scratch_dir}/run2")
+    assert spark.table(name).count() == 3
+    replace_table(spark.range(5).select(F.lit("x").alias("a.b")), name, f"{scratch_dir}/run3")
+    assert spark.table(name).columns == ["a.b"] and spark.table(name).count() == 5
+    assert first.count() == 3
 
 
 def test_keep_last_follows_export_order_not_input_order(spark):
@@ -115,15 +140,33 @@ def test_keep_last_follows_export_order_not_input_order(spark):
     assert got == [(None, "no id"), ("r1", "landed last")]
 
 
-def test_load_users_upserts_into_previous_table(spark, odd, scratch_dir):
+def test_load_users_twice_gives_equal_tables_and_keeps_absent_users(spark, odd, scratch_dir):
     first = loads.load_users(spark, odd, scratch_dir)
-    path = f"{scratch_dir}/previous-users"
-    # A made-up earlier user that no export mentions stays after the upsert.
-    extra = spark.createDataFrame([("zz-only-earlier", "WI", 1, None, "consumer", 1)], first.schema)
-    first.unionByName(extra).write.parquet(path)
-    again = loads.load_users(spark, odd, scratch_dir, previous=path)
-    # Rows without an id are kept from both sides, as an upsert keeps them.
-    null_ids = first.where("_id IS NULL").count()
-    assert again.count() == first.count() + 1 + null_ids
+    assert first.where("_id IS NULL").count() > 0
+    assert rows_of(loads.load_users(spark, odd, scratch_dir)) == rows_of(first)
+    # A made-up user that no export mentions stays after the next load.
+    extra = spark.createDataFrame([("zz-only-earlier", "WI", 1, None, "consumer", 1, "f", 1)],
+                                  "_id string, state string, createdDate long, lastLogin long, role string, active long, file_name string, line_no long")
+    upsert_table(extra.withColumns({"landed_at": F.current_timestamp(), "lines": F.lit(1).cast("long")}),
+                 f"{database_for(spark, scratch_dir)}.users", f"{scratch_dir}/extra", N.row_identity(), N.USER_COLUMNS)
+    again = loads.load_users(spark, odd, scratch_dir)
     assert again.where("_id = 'zz-only-earlier'").count() == 1
-    assert again.where("_id IS NOT NULL").count() == first.where("_id IS NOT NULL").count() + 1
+    assert again.count() == first.count() + 1
+
+
+def test_changes_of_loads_date_by_date(spark, odd, scratch_dir):
+    dates = sorted({_export_date(r) for e in L.EXPORTS for r in model.read_lines(odd, e)})[:3]
+    lines = {e: df.where(L.export_date(F.col("file_name")) <= dates[-1]) for e, df in loads._lines(spark, odd).items()}
+    got = {(r.export_date, r.table_name): tuple(r)[2:] for r in loads.load_by_date(spark, lines, scratch_dir).collect()}
+    rows = {e: model.docs(odd, e) for e in L.EXPORTS}
+    made = {"receipts": model.receipt_row, "users": model.user_row, "brands": model.brand_row}
+    tables, want = {e: {} for e in L.EXPORTS}, {}
+    for date in dates:
+        for e in L.EXPORTS:
+            new = {t["_id"]: t for t in model.keep_last([r for r in rows[e] if _export_date(r) == date], made[e])[0] if t["_id"] is not None}
+            old, after = tables[e], new if e == "receipts" else {**tables[e], **new}
+            both = after.keys() & old.keys()
+            same = sum(after[k] == old[k] for k in both)
+            want[(date, e)] = (len(after.keys() - old.keys()), len(both) - same, same, len(old.keys() - after.keys()))
+            tables[e] = after
+    assert got == want

@@ -44,3 +44,10 @@ def test_user_keyed_work_is_pre_aggregated(spark, small, name):
     # aggregates partially before its first shuffle on the user key.
     text = plan_text(getattr(jobs, name)(spark, small))
     assert "partial_" in text
+
+
+@pytest.mark.parametrize("name", ["business_answers", "item_count_by_status", "quantity_by_status", "validate_receipt_documents"])
+def test_documents_are_read_and_parsed_once(spark, small, name):
+    text = plan_text(getattr(jobs, name)(spark, small))
+    assert text.count("VariantExpressionEvalUtils.parseJson") == 1
+    assert text.count("Scan parquet") == 2  # in the tree and in its details
