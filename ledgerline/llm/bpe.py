@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import heapq
 import json
@@ -26,7 +27,9 @@ _LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
 LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
 NOT_LATIN = re.compile("[^\t\n\r -~¡-ɏ]")
 # Words after which a Python worker starts a new memory of ids; it keeps the one before, so frequent words stay known.
-KEPT_WORDS = 100_000
+KEPT_WORDS = 200_000
+# Texts whose new words are merged together.
+TEXTS_AT_ONCE = 200
 
 
 def cut_words(text: str) -> list[str]:
@@ -55,8 +58,17 @@ class Vocabulary:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"])
         self.merged = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
         self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merged)}
+        # Ranks of all pairs of bytes; 0xFF, which no text holds, stands between words.
+        self.letter_ids = np.array([*self.byte_ids[:255], -1])
+        self.letter_ranks = np.full((256, 256), -1)
+        of_byte = {i: b for b, i in enumerate(self.byte_ids[:255])}
+        for rank, (a, b, _) in enumerate(self.merged):
+            if a in of_byte and b in of_byte:
+                self.letter_ranks[of_byte[a], of_byte[b]] = rank
+        self.names = {i: str(i) for i in self.pieces}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.pieces |= {i: text.encode() for text, i in self.special.items()}
+        self.names |= {i: str(i) for i in self.special.values()}
         found = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, found)) + ")") if found else None
 
@@ -67,36 +79,44 @@ class Vocabulary:
         adjacent pair; the active pairs are taken in ascending rank, merged at
         all their positions, and the pairs on either side enter the index anew.
         """
-        symbols: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(symbols))
-            symbols.extend(map(self.byte_ids.__getitem__, word.encode()))
-            symbols.append(-1)  # no pair crosses the end of a word
+        letters = np.frombuffer(b"".join(w.encode() + b"\xff" for w in words), np.uint8)
+        symbols = self.letter_ids[letters].tolist()
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols)))
+        ranks = self.letter_ranks[letters[:-1], letters[1:]]
+        order = np.argsort(ranks, kind="stable")
+        found, first = np.unique(ranks[order], return_index=True)
         rank_of, positions = self.ranks.get, defaultdict(list)
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if (rank := rank_of(pair)) is not None:
-                positions[rank].append(at)
+        for rank, places in zip(found.tolist(), np.split(order, first[1:])):
+            if rank >= 0:
+                positions[rank] = places.tolist()
         active = list(positions)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merged[rank]
-            for at in sorted(positions.pop(rank)):
+            places = positions.pop(rank)
+            # Only a pair of equal symbols can overlap itself; then the first one counts.
+            for at in sorted(places) if left == right else places:
                 then = after[at]
                 if symbols[at] != left or symbols[then] != right:
                     continue  # a merge before this one took part of the pair
                 symbols[at], symbols[then] = merged, -2
                 far = after[at] = after[then]
                 before[far] = at
-                for spot, pair in ((before[at], (symbols[before[at]], merged)), (at, (merged, symbols[far]))):
-                    if (new := rank_of(pair)) is not None:
-                        if new not in positions:
-                            heapq.heappush(active, new)
-                        positions[new].append(spot)
-        return [[s for s in symbols[a:b - 1] if s >= 0] for a, b in zip(starts, [*starts[1:], len(symbols)])]
+                near = before[at]
+                if (new := rank_of((symbols[near], merged))) is not None:
+                    if new not in positions:
+                        heapq.heappush(active, new)
+                    positions[new].append(near)
+                if (new := rank_of((merged, symbols[far]))) is not None:
+                    if new not in positions:
+                        heapq.heappush(active, new)
+                    positions[new].append(at)
+        left_over = np.array(symbols)
+        left_over = left_over[left_over != -2]
+        ends, ids = np.flatnonzero(left_over == -1).tolist(), left_over.tolist()
+        return [ids[a:b] for a, b in zip([0, *[e + 1 for e in ends]], ends)]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -131,10 +151,11 @@ def encode_batch(texts: list[str], definition: str) -> Iterator[tuple[int, str,
             new.append(word)
     plain = [w for w in new if isinstance(w, str)]
     found = dict(zip(plain, vocabulary.encode_words(plain))) | {w: [vocabulary.special[w[0]]] for w in new if isinstance(w, tuple)}
-    known |= {w: (len(ids), ",".join(map(str, ids)), vocabulary.decode(ids)) for w, ids in found.items()}
+    name = vocabulary.names.__getitem__
+    known |= {w: (len(ids), ",".join(map(name, ids)), vocabulary.decode(ids)) for w, ids in found.items()}
     for words in split:
-        parts = [known[w] for w in words]
-        yield sum(p[0] for p in parts), ",".join([p[1] for p in parts]), b"".join([p[2] for p in parts])
+        sizes, names, pieces = zip(*map(known.__getitem__, words)) if words else ((), (), ())
+        yield sum(sizes), ",".join(names), b"".join(pieces)
 
 
 def vocabulary_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -159,15 +180,19 @@ def encode(docs: DataFrame, definition: str | None = None, keep_ids: bool = Fals
     ids = ", token_ids array<int>" if keep_ids else ""
 
     @F.pandas_udf(f"n_tokens long, ids_sha256 string, decoded_sha256 string{ids}")
-    def coded(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        whole = texts.fillna("").tolist()
-        for at in range(0, len(whole), 100):
-            for n, joined, back in encode_batch(whole[at:at + 100], shared.value):
-                text = back.decode("utf-8", "replace").encode()
-                rows.append((n, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(text).hexdigest())
-                            + ((np.fromstring(joined, np.int32, sep=",") if n else np.empty(0, np.int32),) if keep_ids else ()))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids)
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Nothing here refers to itself; searching the remembered words for such cycles takes a sixth of the time.
+        gc.disable()
+        # Results go back in small parts, so that the ids of a whole batch are never held.
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                rows = []
+                for n, joined, back in encode_batch(texts.iloc[at:at + TEXTS_AT_ONCE].fillna("").tolist(), shared.value):
+                    text = back.decode("utf-8", "replace").encode()
+                    rows.append((n, hashlib.sha256(joined.encode()).hexdigest(), hashlib.sha256(text).hexdigest())
+                                + ((np.fromstring(joined, np.int32, sep=",") if n else np.empty(0, np.int32),) if keep_ids else ()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids)
+        gc.enable()
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["token_ids"] * keep_ids
     kept = [c for c in docs.columns if c not in names]
