@@ -143,11 +143,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """`docs` with one document of each group of near copies: that with the
-    smallest doc_id. All columns stay as they are."""
-    marked = docs.select(F.struct("*").alias("doc"), fingerprint(docs["text"], words).alias("fp"))
-    rows = settle(docs.select("doc_id", fingerprint(docs["text"], words).alias("fp")), "simhash")
-    first = (marked.join(group_fingerprints(rows, max_bits), "fp")
-             .where(F.col("doc.doc_id").eqNullSafe(F.col("component_id"))))
-    # Only repeated ids are left to choose from here.
-    order = Window.partitionBy("root").orderBy(F.xxhash64("doc"))
-    return first.withColumn("copy", F.row_number().over(order)).where("copy = 1").select("doc.*")
+    smallest doc_id. All columns stay as they are.
+
+    Documents without doc_id stay only where no other of their group has one. Of
+    rows that share the doc_id, that with the least hash of its text stays, once.
+    An empty table stays empty.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = settle(docs.select(key.alias("key"), fingerprint(docs["text"], words).alias("fp")), "simhash")
+    named = rows.select("key.doc_id", "key", "fp")
+    kept = (named.join(group_fingerprints(named, max_bits), "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    # Only keys and fingerprints were grouped; the texts move once, to meet the keys that stay.
+    found = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(kept, "key", "left_semi")
+    order = Window.partitionBy("key").orderBy(F.xxhash64("doc"))
+    return found.withColumn("copy", F.row_number().over(order)).where("copy = 1").select("doc.*")
