@@ -44,13 +44,19 @@ BROADCAST_GRAMS = 100_000
 
 
 def words_of(text: Column) -> Column:
-    """Runs of letters, digits and characters beyond ASCII, in lower case."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    """Runs of letters, digits and characters beyond ASCII, in lower case.
+
+    The signs between them give way to single spaces, where the text is then cut:
+    several times faster than to match each word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def grams(rows: DataFrame) -> DataFrame:
     """A row for each place in `words` where GRAM_WORDS words begin, with their hash."""
-    places = rows.select("*", F.posexplode("words").alias("at", "word"))
+    # An inner explode would add a filter on the number of words, and with it cut every text twice.
+    places = rows.select("*", F.posexplode_outer("words").alias("at", "word"))
     hashed = F.xxhash64("word", *[F.get("words", F.col("at") + i) for i in range(1, GRAM_WORDS)])
     return places.where(F.col("at") <= F.size("words") - GRAM_WORDS).withColumn("gram", hashed).drop("words", "word")
 
