@@ -5,6 +5,7 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ CANDIDATES = {r"[0-9(+](?<!\S[0-9(+])[0-9().\x20-]*[0-9](?!\S)": "[0-9]",
 # Digits that a candidate needs to pass for a number of any kind.
 CANDIDATE_DIGITS = 7
 SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+# Items of an array that are gone through together.
+BLOCK = 256
 
 # A context is trusted from this share of known identifiers, and this many different ones. Those that
 # a trusted context introduced in an earlier round are known too.
@@ -36,25 +39,44 @@ LEAST_PASSED = 0.5
 ROUNDS = 3
 
 
+def running(items: Column, first: int, step: Callable[[Column, Column], Column]) -> Column:
+    """For each item what `step` (number so far, item) made of those before it, from `first` on.
+
+    What an aggregate holds is copied at every step, so it runs over blocks of
+    BLOCK items and holds numbers only.
+    """
+    none = F.array().cast("array<int>").alias("all")
+
+    def add(so_far: Column, item: Column) -> Column:
+        return F.struct(step(so_far["at"], item).alias("at"), F.concat(so_far["all"], F.array(so_far["at"])).alias("all"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(done["at"].alias("at"), none), add, lambda part: F.struct(
+            part["at"].alias("at"), F.concat(done["all"], part["all"]).alias("all")))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda at: F.slice(items, at, BLOCK))
+    return F.aggregate(blocks, F.struct(F.lit(first).alias("at"), none), add_block, lambda done: done["all"])
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of an array that it names several times but that is made once; null if the array is."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
 def located(text: Column, pattern: str, needs: str) -> Column:
     """All matches from left to right: start and end in characters, the match, and the two words before it.
 
     Only texts in which `needs`, a single character, occurs are searched.
     """
-    context = lambda gap: F.lower(F.regexp_extract(F.substring(gap, -64, 64), r"(\S+\s+\S+)\s*$", 1))
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, hit: F.struct(
-        F.length(gap).alias("gap"), hit.alias("hit"), F.when(hit.isNotNull(), context(gap)).alias("before")))
-
-    def add(so_far: Column, piece: Column) -> Column:
-        start = so_far["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["hit"].alias("value"), piece["before"].alias("before"))
-        spans = F.when(piece["hit"].isNull(), so_far["spans"]).otherwise(F.concat(so_far["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda found: found["spans"])
-    return F.coalesce(F.when(text.rlike(needs), spans), none)
+    # Read backwards, the words before a match stand at the start, however long the gap is.
+    context = lambda gap: F.lower(F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S++\s++\S++)", 1)))
+    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    end = lambda at, piece: at + F.length(piece["gap"]) + F.coalesce(F.length(piece["hit"]), F.lit(0))
+    span = lambda piece, at: F.when(piece["hit"].isNotNull(), F.struct(
+        (at + F.length(piece["gap"])).alias("start"), end(at, piece).alias("end"), piece["hit"].alias("value"), context(piece["gap"]).alias("before")))
+    spans = once(pieces, lambda p: F.filter(F.zip_with(p, running(p, 0, end), span), lambda s: s.isNotNull()))
+    return F.coalesce(F.when(text.rlike(needs), spans), F.array()).cast(SPAN)
 
 
 def digits(value: Column) -> Column:
@@ -75,14 +97,32 @@ def known_spans(text: Column, kind: str) -> Column:
     return F.filter(found, lambda s: reduce(Column.__and__, [c(s["value"]) for c in checks])) if checks else found
 
 
+def untouched(candidates: Column, known: Column) -> Column:
+    """The candidates that share no character with a known span.
+
+    In order of their start, the known spans before a candidate must end before it,
+    and those after it must begin after its end.
+    """
+    row = lambda rank: lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"))
+    reach = lambda at, s: F.when(s["rank"] == 0, F.greatest(at, s["end"])).otherwise(at)
+    next_start = lambda at, s: F.when(s["rank"] == 0, F.least(at, s["start"])).otherwise(at)
+    kept = lambda clear: lambda s, at: F.when((s["rank"] == 0) | clear(s, at), s)
+    clear_before = lambda o: F.filter(F.zip_with(o, running(o, 0, reach), kept(lambda s, at: at <= s["start"])), lambda s: s.isNotNull())
+    clear_after = lambda o: F.filter(F.zip_with(o, running(o, 2**31 - 1, next_start), kept(lambda s, at: at >= s["end"])), lambda s: s["rank"] == 1)
+    ordered = F.array_sort(F.concat(F.transform(known, row(0)), F.transform(candidates, row(1))))
+    free = once(F.reverse(once(ordered, clear_before)), clear_after)
+    free = F.transform(free, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "end", "value", "before")]))
+    return F.when((F.size(candidates) > 0) & (F.size(known) > 0), free).otherwise(candidates)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, key (of its text), the spans of each kind
     and other, the candidates that no known span touches. Null texts are empty."""
     text = F.coalesce(docs["text"], F.lit(""))
     rows = settle(docs.select("doc_id", F.md5(text).alias("key"), *[known_spans(text, k).alias(k) for k in KINDS],
                               F.concat(*[located(text, p, needs) for p, needs in CANDIDATES.items()]).alias("other")), "spans")
-    free = lambda c: ~F.exists(F.concat(*KINDS), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    return rows.withColumn("other", F.filter("other", lambda c: (c["value"].contains("@") | (F.length(digits(c["value"])) >= CANDIDATE_DIGITS)) & free(c)))
+    likely = F.filter("other", lambda c: c["value"].contains("@") | (F.length(digits(c["value"])) >= CANDIDATE_DIGITS))
+    return rows.withColumn("other", untouched(likely, F.concat(*KINDS)))
 
 
 def trusted_contexts(rows: DataFrame) -> DataFrame:
