@@ -9,12 +9,14 @@ Running a load again on the same lines leaves equal tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from hashlib import md5
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import items as I
@@ -28,8 +30,16 @@ from ledgerline.sources import lines as L
 TABLE_NAMES = ("receipts", "receipt_items", "brands", "users")
 TABLE_KEYS = {"receipts": "_id", "receipt_items": "item_id", "brands": "_id", "users": "_id"}
 
-# The upserted tables: how a document becomes a row, and the table's columns.
-UPSERTED = {"brands": (N.typed_brands, N.BRAND_COLUMNS), "users": (N.typed_users, N.USER_COLUMNS)}
+# The upserted tables and their columns.
+UPSERTED = {"brands": N.BRAND_COLUMNS, "users": N.USER_COLUMNS}
+
+
+def _receipt_values(doc: Column) -> list[Column]:
+    return [*N.receipt_columns(doc), I.item_count(doc).alias("n_items")]
+
+
+# What the row of a table takes from a document.
+VALUES = {"receipts": _receipt_values, "brands": N.brand_columns, "users": N.user_columns}
 
 
 @dataclass
@@ -45,12 +55,21 @@ def output_root(spark: SparkSession, root: str) -> str:
     return f"{default_output_root(spark)}/{md5(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Parsed lines, held for the tables that are made from them. Only rejected lines keep their raw text."""
-    return (L.with_parse(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+def _parsed(lines: DataFrame, *values: Column) -> DataFrame:
+    """Parsed lines with `values` of their documents, held for the tables that are made from them.
+    Only rejected lines keep their raw text."""
+    return (L.with_parse(lines)
+            .select("export", *L.EXPORT_ORDER, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason", *values)
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def _side_by_side(spark: SparkSession, writes: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """The results of all `writes`, which run at the same time: the steps of one leave cores free for the others."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(write)) for name, write in writes.items()}
+        return {name: future.result() for name, future in started.items()}
+
+
 def _rejected(parsed: DataFrame) -> DataFrame:
     """Quarantine rows of parsed lines: one per distinct rejected line."""
     return (parsed.where(F.col("reason").isNotNull()).dropDuplicates(list(L.LINE_KEY))
@@ -63,33 +82,35 @@ def _kept(parsed: DataFrame) -> DataFrame:
 
 def _replace_receipts(kept: DataFrame, database: str, run: str) -> DataFrame:
     """Each stored row also says how many lines and items it stands for; the table doesn't show that."""
-    typed = kept.select(*L.EXPORT_ORDER, *N.receipt_columns(F.col("doc")), I.item_count(F.col("doc")).alias("n_items"))
+    typed = kept.select(*L.EXPORT_ORDER, *N.RECEIPT_COLUMNS, "n_items")
     counted = N.keep_last_with_totals(typed, lines=F.lit(1), items=F.col("n_items"))
     return replace_table(counted.select(*N.RECEIPT_COLUMNS, "lines", "items"), f"{database}.receipts", f"{run}/receipts",
                          N.RECEIPT_COLUMNS)
 
 
-def _replace_items(kept: DataFrame, database: str, run: str) -> DataFrame:
-    schema = I.collect_schema(I.infer_item_schema(kept))
+def _replace_items(kept: DataFrame, lines: DataFrame, database: str, run: str) -> DataFrame:
+    schema = I.collect_schema(I.infer_item_schema(kept, lines))
     return replace_table(I.receipt_items_table(I.assign_item_ids(kept), schema), f"{database}.receipt_items", f"{run}/receipt_items")
 
 
 def _upsert(name: str, kept: DataFrame, database: str, run: str) -> DataFrame:
-    typed, columns = UPSERTED[name]
-    rows = N.keep_last_with_totals(typed(kept), lines=F.lit(1))
-    return upsert_table(rows, f"{database}.{name}", f"{run}/{name}", N.row_identity(), columns)
+    rows = N.keep_last_with_totals(kept.select(*L.EXPORT_ORDER, *UPSERTED[name]), lines=F.lit(1))
+    return upsert_table(rows, f"{database}.{name}", f"{run}/{name}", N.row_identity(), UPSERTED[name])
 
 
 def _load_tables(spark: SparkSession, lines: dict[str, DataFrame], run: str, database: str) -> dict[str, DataFrame]:
     """The quarantine and the four tables after a load of the given lines."""
     # Each export is parsed once; the parse feeds the quarantine and the tables.
-    parsed = {e: _parsed(lines[e]) for e in L.EXPORTS}
+    doc = F.col("doc")
+    parsed = {e: _parsed(lines[e], *VALUES[e](doc), *([doc] if e == "receipts" else [])) for e in L.EXPORTS}
     try:
         quarantine = write_table(reduce(DataFrame.unionByName, map(_rejected, parsed.values())), f"{run}/quarantine")
         kept = {e: _kept(df) for e, df in parsed.items()}
-        return {"quarantine": quarantine, "receipts": _replace_receipts(kept["receipts"], database, run),
-                "receipt_items": _replace_items(kept["receipts"], database, run),
-                **{name: _upsert(name, kept[name], database, run) for name in UPSERTED}}
+        return {"quarantine": quarantine, **_side_by_side(spark, {
+            "receipts": lambda: _replace_receipts(kept["receipts"], database, run),
+            "receipt_items": lambda: _replace_items(kept["receipts"], lines["receipts"], database, run),
+            "brands": lambda: _upsert("brands", kept["brands"], database, run),
+            "users": lambda: _upsert("users", kept["users"], database, run)})}
     finally:
         for df in parsed.values():
             df.unpersist()
@@ -128,11 +149,12 @@ def load_exports_job(spark: SparkSession, root: str, out_root: str | None = None
     return load_exports(spark, _lines(spark, root), out_root or output_root(spark, root)).reconciliation
 
 
-def _load_one(spark: SparkSession, root: str, export: str, out_root: str | None, load) -> DataFrame:
-    """Quarantine the lines of one export that do not parse and give the others to `load`."""
+def _load_one(spark: SparkSession, root: str, export: str, out_root: str | None, load, values: list[Column] | None = None) -> DataFrame:
+    """Quarantine the lines of one export that do not parse and give the others to `load`,
+    with `values` of their documents, by default those of the export's table."""
     out = out_root or output_root(spark, root)
     run, database = new_run_dir(out), database_for(spark, out)
-    parsed = _parsed(ExportTables(spark, root).lines(export))
+    parsed = _parsed(ExportTables(spark, root).lines(export), *(values or VALUES[export](F.col("doc"))))
     try:
         write_table(_rejected(parsed), f"{run}/quarantine")
         return load(_kept(parsed), database, run)
@@ -161,7 +183,8 @@ def load_brands(spark: SparkSession, root: str, out_root: str | None = None) ->
 def load_receipt_items(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Replace the wide receipt_items table (one typed column per inferred item
     key) and return it."""
-    return _load_one(spark, root, "receipts", out_root, _replace_items)
+    lines = ExportTables(spark, root).lines("receipts")
+    return _load_one(spark, root, "receipts", out_root, lambda kept, *args: _replace_items(kept, lines, *args), [F.col("doc")])
 
 
 def reload_latest_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -190,10 +213,14 @@ def load_by_date(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
     how many the load inserted, changed, left unchanged and removed.
     """
     database = database_for(spark, out_root)
-    dated = {e: df.withColumn("export_date", L.export_date(F.col("file_name"))) for e, df in lines.items()}
+    # Divided by date once, so that each load reads its own lines only.
+    dated, divided = {}, new_run_dir(out_root)
+    for e, df in lines.items():
+        df = df.withColumn("export_date", L.export_date(F.col("file_name"))).where(F.col("export_date").isNotNull())
+        df.write.mode("errorifexists").partitionBy("export_date").parquet(f"{divided}/{e}")
+        dated[e] = spark.read.schema(df.schema).parquet(f"{divided}/{e}")
     # One row per export date.
-    dates = sorted(r[0] for r in reduce(DataFrame.union, [df.select("export_date") for df in dated.values()])
-                   .where(F.col("export_date").isNotNull()).distinct().collect())
+    dates = sorted(r[0] for r in reduce(DataFrame.union, [df.select("export_date") for df in dated.values()]).distinct().collect())
     names, states = ("receipts", "users", "brands"), []
     for number, date in enumerate(dates):
         day = {e: df.where(F.col("export_date") == F.lit(date)).drop("export_date") for e, df in dated.items()}
@@ -205,11 +232,15 @@ def load_by_date(spark: SparkSession, lines: dict[str, DataFrame], out_root: str
     loads = spark.createDataFrame([(n, d, name) for n, d in enumerate(dates) for name in names], "load int, export_date date, table_name string")
     if not states:
         return loads.selectExpr("export_date", "table_name", *[f"0L AS {c}" for c in ("inserted", "changed", "unchanged", "removed")])
-    now = reduce(DataFrame.union, states)
-    before = now.select("table_name", (F.col("load") + 1).alias("load"), "_id", F.col("row").alias("earlier"))
+    # Each row is what its load left and what the next load found.
+    none = F.lit(None).cast("string")
+    ends = F.array(F.struct("load", "row", none.alias("earlier")),
+                   F.struct((F.col("load") + 1).alias("load"), none.alias("row"), F.col("row").alias("earlier")))
+    pairs = (reduce(DataFrame.union, states).select("table_name", "_id", F.inline(ends))
+             .groupBy("table_name", "load", "_id").agg(F.max("row").alias("row"), F.max("earlier").alias("earlier")))
     count = lambda test: F.count(F.when(test, 1))
     same, both = F.col("row") == F.col("earlier"), F.col("row").isNotNull() & F.col("earlier").isNotNull()
-    changes = now.join(before, ["table_name", "load", "_id"], "full_outer").groupBy("table_name", "load").agg(
+    changes = pairs.groupBy("table_name", "load").agg(
         count(F.col("earlier").isNull()).alias("inserted"), count(both & ~same).alias("changed"),
         count(same).alias("unchanged"), count(F.col("row").isNull()).alias("removed"))
     return loads.join(changes, ["table_name", "load"], "left").na.fill(0).drop("load").select("export_date", "table_name", *changes.columns[2:])

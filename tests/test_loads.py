@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from pathlib import Path
 
 import pytest
@@ -170,3 +171,11 @@ def test_changes_of_loads_date_by_date(spark, odd, scratch_dir):
             want[(date, e)] = (len(after.keys() - old.keys()), len(both) - same, same, len(old.keys() - after.keys()))
             tables[e] = after
     assert got == want
+
+
+def test_tables_of_a_load_are_written_at_the_same_time(spark, odd, scratch_dir, monkeypatch):
+    # Each upsert waits for the other to begin.
+    both, upsert = threading.Barrier(2, timeout=60), loads._upsert
+    monkeypatch.setattr(loads, "_upsert", lambda *args: both.wait() >= 0 and upsert(*args))
+    lines = {e: ExportTables(spark, odd).lines(e) for e in L.EXPORTS}
+    assert loads.load_exports(spark, lines, scratch_dir).reconciliation.count() == 4
