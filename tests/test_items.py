@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
 from ledgerline.operators import items as I
@@ -120,3 +122,29 @@ def test_item_ids_do_not_depend_on_reused_shuffles(spark, odd):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert ids == list(range(1, len(ids) + 1))
+
+
+def _mixed_docs(spark):
+    """A receipt that landed twice, made up for the test; three elements of its item list are objects."""
+    line = '{"_id": {"$oid": "r1"}, "rewardsReceiptItemList": [{"_": "x", "a": 1}, null, "{}", {}, 7, [{}], {"a": 2.5}]}'
+    row = ("receipts", "exports/receipts/2021-01-04/a.json.gz", 0, dt.datetime(2021, 1, 4), line)
+    return L.parsed_documents(spark.createDataFrame([row, row], "export string, file_name string, line_no bigint, landed_at timestamp, line string"))
+
+
+def test_items_are_counted_without_going_through_their_values(spark):
+    counted = _mixed_docs(spark).select(I.item_count(F.col("doc")).alias("n"))
+    assert [r["n"] for r in counted.collect()] == [3, 3]
+    assert "schema_of_variant" not in str(I.item_count(F.col("doc")))
+
+
+def test_item_rows_tell_objects_apart_without_going_through_their_values(spark):
+    found = I.item_rows(_mixed_docs(spark))
+    assert sorted(r["item_index"] for r in found.collect()) == [0, 0, 3, 3, 6, 6]
+    assert "schema_of_variant" not in str(I.object_elements(F.col("doc")))
+
+
+def test_schema_drift_drops_copies_of_lines_before_their_items_become_rows(spark):
+    drift = I.item_schema_drift(_mixed_docs(spark))
+    assert sorted((r["field"], r["items_with_field"], r["type"]) for r in drift.collect()) == [("_", 1, J.TEXT), ("a", 2, J.TEXT)]
+    copies = next(line for line in drift._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [file_name" in line)
+    assert "field" not in copies
