@@ -206,3 +206,9 @@ def test_nan_is_a_number_without_a_value(spark):
 def test_items_of_surviving_versions_only(t):
     every, last = I.item_rows(t.docs), I.item_rows(t.docs, survivors_only=True)
     assert (every.where("receipt_id = 'r1'").count(), last.where("receipt_id = 'r1'").count()) == (3, 2)
+
+
+def test_reads_of_many_fields_stay_in_code_that_the_jvm_compiles(spark):
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    L.with_parse(landed(spark, "receipts", ['{"a": 1}']))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
