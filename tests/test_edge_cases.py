@@ -212,3 +212,13 @@ def test_reads_of_many_fields_stay_in_code_that_the_jvm_compiles(spark):
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
     L.with_parse(landed(spark, "receipts", ['{"a": 1}']))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_lines_of_one_partition_are_parsed_by_many_tasks(spark):
+    lines = landed(spark, "receipts", ['{"a": %d}' % i for i in range(100)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = L.with_parse(lines).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
