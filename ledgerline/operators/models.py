@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json as J
-from ledgerline.operators.items import object_elements
+from ledgerline.operators.items import ITEM_LIST
 
 OPEN_STATUSES = ("FLAGGED", "PENDING", "SUBMITTED")
 # Receipts whose id ends in one of these digits are held out of training.
@@ -30,34 +30,40 @@ REJECTION_FEATURES = [
 ]
 
 
-def _count_items(objs: Column, pred) -> Column:
-    return F.size(F.filter(objs, lambda e: pred(e["item"]))).cast("double")
+# What the features read from an item.
+ITEM_FIELDS = ["needsReview", "flaggedBarcode", "flaggedPrice", "quantity", "barcode", "brandCode", "partnerSku", "linePrice"]
+
+
+def _item_totals(doc: Column) -> Column:
+    """Counts over a receipt's item objects and the sum of their prices, as one
+    struct. The items are taken from the document once, for all totals together."""
+    items = F.try_variant_get(doc, ITEM_LIST, f"array<struct<{', '.join(f'{f}: variant' for f in ITEM_FIELDS)}>>")
+    missing = lambda value: value.isNull() | F.is_variant_null(value)
+    tests = {
+        "item_rows": lambda item: F.lit(True),
+        "needs_review": lambda item: F.coalesce(J.get_flag(item["needsReview"], "$") == 1, F.lit(False)),
+        "flagged_barcode": lambda item: ~missing(item["flaggedBarcode"]),
+        "flagged_price": lambda item: ~missing(item["flaggedPrice"]),
+        "without_quantity": lambda item: missing(item["quantity"]),
+        "without_barcode": lambda item: missing(item["barcode"]),
+        "with_brand_code": lambda item: ~missing(item["brandCode"]),
+        "with_partner_sku": lambda item: ~missing(item["partnerSku"]),
+    }
+
+    def add(totals: Column, item: Column) -> Column:
+        price = F.coalesce(J.get_number(item["linePrice"], "$"), F.lit(0.0))
+        return F.struct(*[(totals[name] + test(item).cast("double")).alias(name) for name, test in tests.items()],
+                        (totals["price_sum"] + price).alias("price_sum"))
+
+    none = F.struct(*[F.lit(0.0).alias(name) for name in [*tests, "price_sum"]])
+    # Elements that are no objects are null here.
+    return F.aggregate(F.coalesce(F.array_compact(items), F.array()), none, add)
 
 
 def feature_fields(doc: Column) -> dict:
     """Per kept receipt: item-level features, computed from its document
     before the keep-last shuffle."""
-    objs = F.coalesce(object_elements(doc), F.array())
-
-    def flag(path):
-        return lambda it: F.coalesce(J.get_flag(it, path), F.lit(0)) == 1
-
-    def present(path):
-        return lambda it: ~J.is_missing(it, path)
-
-    return {
-        "declared_items": F.coalesce(J.get_number(doc, "$.purchasedItemCount"), F.lit(-1.0)),
-        "item_rows": F.size(objs).cast("double"),
-        "needs_review": _count_items(objs, flag("$.needsReview")),
-        "flagged_barcode": _count_items(objs, present("$.flaggedBarcode")),
-        "flagged_price": _count_items(objs, present("$.flaggedPrice")),
-        "without_quantity": _count_items(objs, lambda it: J.is_missing(it, "$.quantity")),
-        "without_barcode": _count_items(objs, lambda it: J.is_missing(it, "$.barcode")),
-        "with_brand_code": _count_items(objs, present("$.brandCode")),
-        "with_partner_sku": _count_items(objs, present("$.partnerSku")),
-        "price_sum": F.aggregate(objs, F.lit(0.0), lambda acc, e: acc + F.coalesce(
-            J.get_number(e["item"], "$.linePrice"), F.lit(0.0))),
-    }
+    return {"declared_items": F.coalesce(J.get_number(doc, "$.purchasedItemCount"), F.lit(-1.0)), "item_totals": _item_totals(doc)}
 
 
 def receipt_features(kept: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def receipt_features(kept: DataFrame) -> DataFrame:
     are not used). `kept` carries feature_fields."""
     total = F.coalesce(F.col("totalSpent"), F.lit(0.0))
     n = F.col("item_rows")
-    f = kept.where(F.col("_id").isNotNull()).select(
+    f = kept.where(F.col("_id").isNotNull()).select("*", "item_totals.*").select(
         F.col("_id").alias("receipt_id"), "rewardsReceiptStatus", "userId", "totalSpent",
         F.log1p(F.greatest(total, F.lit(0.0))).alias("log_total"),
         "declared_items", "item_rows", "needs_review", "flagged_barcode", "flagged_price",

@@ -58,3 +58,16 @@ def test_extreme_receipts_rank_first(spark):
     scores = M.score_anomalies(M.fit_anomaly_model(features), features)
     top = scores.orderBy(F.desc("anomaly_score")).limit(4).collect()
     assert {r.receipt_id for r in top} == {"total", "gap", "items", "declared"} and all(r.is_anomaly for r in top)
+
+
+def test_item_features_come_from_one_read_of_the_items(spark):
+    # A made-up receipt: items with missing and null fields, and elements that are no objects.
+    doc = ('{"purchasedItemCount": 4, "rewardsReceiptItemList": [{"needsReview": true, "linePrice": "2.50", "barcode": null}, 7, null, '
+           '{"needsReview": 1, "quantity": 2, "barcode": "1", "brandCode": "A", "flaggedPrice": 3}, {"needsReview": "true", "linePrice": 1}]}')
+    docs = spark.createDataFrame([(doc,), ("{}",)], "text string").select(F.parse_json("text").alias("doc"))
+    fields = M.feature_fields(F.col("doc"))
+    assert sum(str(column).count("rewardsReceiptItemList") for column in fields.values()) == 1
+    rows = docs.select(*[column.alias(name) for name, column in fields.items()]).select("declared_items", "item_totals.*").collect()
+    assert rows[0].asDict() == {"declared_items": 4.0, "item_rows": 3.0, "needs_review": 2.0, "flagged_barcode": 0.0, "flagged_price": 1.0,
+                                "without_quantity": 2.0, "without_barcode": 2.0, "with_brand_code": 1.0, "with_partner_sku": 0.0, "price_sum": 3.5}
+    assert set(rows[1][1:]) == {0.0} and rows[1].declared_items == -1.0
