@@ -148,3 +148,8 @@ def test_schema_drift_drops_copies_of_lines_before_their_items_become_rows(spark
     assert sorted((r["field"], r["items_with_field"], r["type"]) for r in drift.collect()) == [("_", 1, J.TEXT), ("a", 2, J.TEXT)]
     copies = next(line for line in drift._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [file_name" in line)
     assert "field" not in copies
+
+
+def test_items_become_rows_once_to_be_numbered(spark, small, capsys):
+    I.assign_item_ids(receipt_docs(spark, small)).explain()
+    assert capsys.readouterr().out.count("Generate explode(filter(") == 1
